@@ -20,11 +20,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bizframe.functions.expressions import is_blank, net_revenue, year_range
 from bizframe.operators.analytics import (band_counts, month_spine, rank_within,
                                           share_of_total, top_k)
-from bizframe.sources.io import read_table
+from bizframe.operators.keys import assign_ids
+from bizframe.operators.quality import any_of, audit_foreign_key, too_long
+from bizframe.session import job_folder
+from bizframe.sources.io import read_table, union_all, write_table
 
 
 @dataclass(frozen=True)
@@ -375,3 +379,128 @@ WHERE lower(trim(o.status, ' ')) = 'completed'
 GROUP BY l.order_id, l.product_name, o.status
 """
 
+
+
+# ---------------------------------------------------------------- load, audits, report
+
+# Declared sizes of the shop's text columns, in characters.
+TEXT_SIZES = {
+    "shop_products": {"product_name": 100, "category": 50},
+    "shop_customers": {"customer_name": 100, "email": 120, "country": 60},
+    "shop_orders": {"status": 20},
+    "shop_order_items": {},
+}
+
+# Typed layouts of the four stored shop tables.
+SHOP_DDL = {
+    "shop_products": "product_id bigint, product_name string, category string, unit_price decimal(10,2)",
+    "shop_customers": "customer_id bigint, customer_name string, email string, country string",
+    "shop_orders": "order_id bigint, customer_id bigint, order_date date, status string",
+    "shop_order_items": "order_item_id bigint, order_id bigint, product_id bigint, quantity int, "
+                        "discount decimal(5,2)",
+}
+SHOP_KEYS = {"shop_products": "product_id", "shop_customers": "customer_id",
+             "shop_orders": "order_id", "shop_order_items": "order_item_id"}
+SHOP_TABLES = tuple(SHOP_DDL)
+
+
+def _shop_by_name(t: Shop) -> dict[str, DataFrame]:
+    return {"shop_products": t.products, "shop_customers": t.customers,
+            "shop_orders": t.orders, "shop_order_items": t.items}
+
+
+def orphan_rows(t: Shop) -> DataFrame:
+    """Rows whose non-null reference matches no parent, for quarantine:
+    (child_table, child_id, column_name, missing_value)."""
+    checks = [
+        ("shop_orders", t.orders, "order_id", "customer_id", t.customers, "customer_id"),
+        ("shop_order_items", t.items, "order_item_id", "order_id", t.orders, "order_id"),
+        ("shop_order_items", t.items, "order_item_id", "product_id", t.products, "product_id"),
+    ]
+    parts = []
+    for table, child, child_key, col, parent, parent_key in checks:
+        bad = audit_foreign_key(child.select(child_key, col), parent, col, parent_key)
+        parts.append(bad.select(F.lit(table).alias("child_table"), F.col(child_key).alias("child_id"),
+                                F.lit(col).alias("column_name"), F.col(col).alias("missing_value")))
+    return union_all(parts)
+
+
+def _load_metrics(name: str, df: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    key = SHOP_KEYS[name]
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    pk = per_key.agg(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")).otherwise(0))).scalar()
+    flags = [too_long(c, size) for c, size in TEXT_SIZES[name].items()]
+    rows = df
+    orphan_conds = []
+    refs = {"shop_orders": [("customer_id", "shop_customers", "customer_id")],
+            "shop_order_items": [("order_id", "shop_orders", "order_id"),
+                                 ("product_id", "shop_products", "product_id")]}.get(name, [])
+    for i, (col, parent, parent_key) in enumerate(refs):
+        keys = stored[parent].select(F.col(parent_key).alias(f"__p{i}")).where(F.col(f"__p{i}").isNotNull()) \
+            .withColumn(f"__hit{i}", F.lit(True))
+        rows = rows.join(keys, F.col(col) == F.col(f"__p{i}"), "left")
+        orphan_conds.append(F.col(col).isNotNull() & F.col(f"__hit{i}").isNull())
+    totals = rows.agg(F.count(F.lit(1)).alias("row_count"),
+                      F.count_if(any_of(orphan_conds)).alias("fk_orphans"),
+                      F.count_if(any_of(flags)).alias("too_long"))
+    return totals.select(
+        F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
+        F.coalesce(pk, F.lit(0)).cast("bigint").alias("pk_violations"), F.col("fk_orphans").cast("bigint"), F.col("too_long").cast("bigint"))
+
+
+def load(t: Shop, out_dir: str) -> DataFrame:
+    """Store the four shop tables typed and unchanged, then audit the stored
+    tables: rows written, primary-key, foreign-key and declared-length
+    violations per table.  Each table is written with overwrite, so a rerun
+    after a stop replaces it."""
+    spark = t.items.sparkSession
+    by_name = _shop_by_name(t)
+    for name in SHOP_TABLES:
+        write_table(by_name[name], f"{out_dir}/{name}", StructType.fromDDL(SHOP_DDL[name]))
+    stored = {name: spark.read.parquet(f"{out_dir}/{name}") for name in SHOP_TABLES}
+    return union_all([_load_metrics(name, stored[name], stored) for name in SHOP_TABLES])
+
+
+def report(t: Shop, spark: SparkSession, out_dir: str) -> DataFrame:
+    """Run the eleven shop analyses with default parameters, store each
+    result under its name and return (query_name, row_count) per table."""
+    results = {
+        "retail_completed_product_value": completed_product_value(t),
+        "retail_average_order_value": average_order_value(t),
+        "retail_category_share": category_share(t),
+        "retail_customer_order_count": customer_order_count(t),
+        "retail_missing_email": missing_email(t),
+        "retail_high_value_orders": high_value_orders(t),
+        "retail_monthly_revenue": monthly_revenue(t, spark),
+        "retail_product_rank": product_rank(t),
+        "retail_repeat_customers": repeat_customers(t),
+        "retail_top_products": top_products(t),
+        "retail_category_revenue": category_revenue(t),
+    }
+    parts = []
+    for name, df in results.items():
+        path = write_table(df, f"{out_dir}/{name}")
+        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(name).alias("query_name"), "row_count"))
+    return union_all(parts)
+
+
+def serial_ids(t: Shop, start: int = 1) -> DataFrame:
+    """Consecutive serial ids from ``start`` in product id order."""
+    return assign_ids(t.products.select("product_id"), "product_id", "serial_id", start)
+
+
+def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orphan_rows(load_shop(spark, data_dir))
+
+
+def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(load_shop(spark, data_dir), job_folder(spark, "retail_load"))
+
+
+def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report(load_shop(spark, data_dir), spark, job_folder(spark, "retail_report"))
+
+
+def serial_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serial_ids(load_shop(spark, data_dir))

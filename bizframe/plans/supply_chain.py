@@ -31,7 +31,7 @@ from bizframe.operators.analytics import group_collated, rank_within
 from bizframe.operators.keys import pick_per_key, smallest_row_per_key, upsert
 from bizframe.operators.quality import audit_foreign_key, audit_primary_key, too_long
 from bizframe.session import job_folder
-from bizframe.sources.io import read_table, union_all, write_table
+from bizframe.sources.io import read_csv_typed, read_table, union_all, write_table
 
 # The staging layout of the extract, in file column order.
 STAGING_DDL = (
@@ -514,3 +514,15 @@ def monthly_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_monthly_upserts(read_extract(spark, data_dir), folder)
 
 
+
+
+# ---------------------------------------------------------------- delimited text staging
+
+
+def stage_from_csv(spark: SparkSession, path: str, encoding: str = "windows-1252") -> tuple[DataFrame, DataFrame]:
+    """Read the extract as delimited text by column position into the
+    staging schema: header skipped, every field quoted with doubled inner
+    quotes, line breaks inside fields allowed, ``\\N`` for null.  Returns
+    ``(rows, malformed)``; lines whose field count or values do not fit are
+    reported in ``malformed`` and not loaded."""
+    return read_csv_typed(spark, path, staging_schema(), encoding=encoding, null_token="\\N")
