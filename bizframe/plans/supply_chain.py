@@ -519,10 +519,13 @@ def monthly_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- delimited text staging
 
 
-def stage_from_csv(spark: SparkSession, path: str, encoding: str = "windows-1252") -> tuple[DataFrame, DataFrame]:
+def stage_from_csv(spark: SparkSession, path: str, stage_path: str,
+                   encoding: str = "windows-1252") -> tuple[DataFrame, DataFrame]:
     """Read the extract as delimited text by column position into the
     staging schema: header skipped, every field quoted with doubled inner
     quotes, line breaks inside fields allowed, ``\\N`` for null.  Returns
     ``(rows, malformed)``; lines whose field count or values do not fit are
-    reported in ``malformed`` and not loaded."""
-    return read_csv_typed(spark, path, staging_schema(), encoding=encoding, null_token="\\N")
+    reported in ``malformed`` and not loaded.  The parsed lines are stored
+    once at ``stage_path``, the staging table."""
+    return read_csv_typed(spark, path, staging_schema(), encoding=encoding, null_token="\\N",
+                          stage_path=stage_path)

@@ -139,7 +139,8 @@ def read_csv_inferred(spark: SparkSession, path: str,
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
                    encoding: str = "windows-1252", null_token: str = "\\N",
-                   corrupt_col: str = "_malformed") -> tuple[DataFrame, DataFrame]:
+                   corrupt_col: str = "_malformed", stage_path: str | None = None
+                   ) -> tuple[DataFrame, DataFrame]:
     """Read delimited text by column position into a declared schema.
 
     The header line is skipped, not matched by name.  Every field may be
@@ -148,12 +149,18 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
     malformed)``: lines whose field count or values do not fit the schema
     are reported in ``malformed`` (one row per line, its raw text) and left
     out of ``rows``.
+
+    With ``stage_path`` the parsed lines are stored there once as Parquet
+    and both results read that table: the text is parsed a single time, and
+    queries touching only the malformed-line column (which Spark refuses on
+    raw text) work.
     """
+    cp1252 = encoding.lower().replace("_", "-") in ("windows-1252", "cp1252")
     with_corrupt = StructType(list(schema.fields) + [StructField(corrupt_col, StringType(), True)])
     df = (spark.read.schema(with_corrupt)
           .option("header", True)
           .option("enforceSchema", True)
-          .option("encoding", encoding)
+          .option("encoding", "ISO-8859-1" if cp1252 else encoding)
           .option("quote", '"')
           .option("escape", '"')
           .option("multiLine", True)
@@ -162,10 +169,42 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
           .option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", corrupt_col)
           .csv(path))
+    if stage_path is not None:
+        df.write.mode("overwrite").parquet(stage_path)
+        df = spark.read.parquet(stage_path)
     rows = df.where(F.col(corrupt_col).isNull()).drop(corrupt_col)
+    if cp1252:
+        rows = rows.withColumns({f.name: latin1_to_cp1252(F.col(f.name)) for f in schema.fields
+                                 if isinstance(f.dataType, StringType)})
     malformed = df.where(F.col(corrupt_col).isNotNull()).select(F.col(corrupt_col).alias("line"))
     return rows, malformed
 
 
+def _cp1252_table() -> tuple[str, str]:
+    """Characters that windows-1252 places on bytes 0x80-0x9F, paired with
+    the ISO-8859-1 characters those bytes read as.  Built from Python's
+    codec, so the table is the standard one."""
+    src, dst = [], []
+    for b in range(0x80, 0xA0):
+        try:
+            ch = bytes([b]).decode("cp1252")
+        except UnicodeDecodeError:
+            continue
+        src.append(chr(b))
+        dst.append(ch)
+    return "".join(src), "".join(dst)
+
+
+def latin1_to_cp1252(c):
+    """Repair text read as ISO-8859-1 from a windows-1252 file.
+
+    The two encodings differ only on bytes 0x80-0x9F, so one character
+    translation restores every character; Spark's CSV reader accepts only a
+    fixed list of charsets that excludes windows-1252.
+    """
+    src, dst = _cp1252_table()
+    return F.translate(c, src, dst)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
