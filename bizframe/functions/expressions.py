@@ -262,3 +262,14 @@ def concat_or_empty(*cols: ColumnOrName, sep: str = " ") -> Column:
             parts.append(F.lit(sep))
         parts.append(F.coalesce(col(c), F.lit("")))
     return F.concat(*parts)
+
+
+def approx_distinct(c: ColumnOrName, lg_k: int = 16) -> Column:
+    """Estimated number of distinct non-null values (aggregate).
+
+    Uses an HLL sketch with 2^lg_k buckets (relative standard error about
+    1.04 / sqrt(2^lg_k), 0.4% at the default).  Small groups stay in the
+    sketch's exact list mode, so they are counted without collisions;
+    sketches merge across tasks, so a hot group never needs one task.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_k)).cast("double")

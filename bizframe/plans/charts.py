@@ -21,7 +21,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizframe.functions.expressions import (month_bucket, parse_iso_datetime, safe_percent,
+from bizframe.functions.expressions import (approx_distinct, month_bucket, parse_iso_datetime, safe_percent,
                                             strip_text, to_boolean, to_whole_number)
 from bizframe.operators.analytics import first_n, mean_desc_then, top_k, top_k_per_group
 from bizframe.operators.cleaning import normalize_headers, rename_columns
@@ -194,10 +194,10 @@ def song_days_on_chart(df: DataFrame) -> DataFrame:
         F.min("daily_rank_top50list").alias("best_rank"), F.min(d).alias("first_day"), F.max(d).alias("last_day"))
 
 
-def approx_distinct_songs(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct songs per country and month (HyperLogLog++)."""
+def approx_distinct_songs(df: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct songs per country and month (HLL sketch)."""
     return (df.groupBy("country", month_bucket("snapshot_date_fromAPI").alias("chart_month"))
-            .agg(F.approx_count_distinct("spotify_id", relative_sd).cast("double").alias("approx_songs")))
+            .agg(approx_distinct("spotify_id", lg_k).alias("approx_songs")))
 
 
 def explicit_share_by_country(df: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bizframe.functions.expressions import (empty_to_null, exact_ratio,
+from bizframe.functions.expressions import (approx_distinct, empty_to_null, exact_ratio,
                                             month_bucket, parse_mdy_datetime, safe_percent)
 from bizframe.operators.analytics import group_collated, rank_within
 from bizframe.operators.keys import pick_per_key, smallest_row_per_key, upsert
@@ -241,12 +241,12 @@ def customer_segment_spend(customers_df: DataFrame, orders_df: DataFrame, items_
                       exact_ratio("rev", "customers", 2, "decimal(28,2)").alias("revenue_per_customer"))
 
 
-def approx_customers_by_market(raw: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_customers_by_market(raw: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct ordering customers per market and order month
-    (HyperLogLog++, about 1% relative standard deviation)."""
+    (HLL sketch, about 0.4% relative standard error)."""
     month = month_bucket(parse_mdy_datetime("order_date"))
     return (raw.groupBy("market", month.alias("order_month"))
-            .agg(F.approx_count_distinct("order_customer_id", relative_sd).cast("double").alias("approx_customers")))
+            .agg(approx_distinct("order_customer_id", lg_k).alias("approx_customers")))
 
 
 # ---------------------------------------------------------------- audits
