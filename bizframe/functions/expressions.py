@@ -121,8 +121,11 @@ def to_whole_number(c: ColumnOrName, dtype: str = "int") -> Column:
     ``'57'`` and ``'57.0'`` give 57; ``'57.5'``, ``'NEW'``, ``'n/a'`` and
     empty text give null, as do values outside the target type.
     """
-    exact = to_number(c, "decimal(38,10)")
-    return F.when(exact == F.floor(exact), exact.try_cast(dtype))
+    t = F.trim(col(c))
+    exact = to_number(t, "decimal(38,10)")
+    general = F.when(exact == F.floor(exact), exact.try_cast(dtype))
+    # Plain integer text, the common case, skips the decimal parse.
+    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast(dtype)).otherwise(general)
 
 
 def leading_number(c: ColumnOrName, dtype: str = "decimal(12,2)",
@@ -195,27 +198,42 @@ def _ymd_hms(y: Column, m: Column, d: Column, hh: Column | None = None,
     )
 
 
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def parse_iso_date(c: ColumnOrName) -> Column:
+    """Trimmed ``yyyy-MM-dd`` naming a real date, as a date; else null."""
+    t = F.trim(col(c))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+
+
 def parse_iso_datetime(c: ColumnOrName, allow_time: bool = True) -> Column:
     """Trimmed ``yyyy-MM-dd`` (and, when allowed, ``yyyy-MM-dd HH:mm:ss``)
     naming a real date and time, as timestamp_ntz; anything else is null.
-    Feb 30, ``'2019'`` alone and other layouts give null."""
+    Feb 30, ``'2019'`` alone and other layouts give null.
+
+    Date-only text goes through Spark's strict date parser; text with a
+    time is split into its fields and assembled, which stays independent
+    of the session time zone.
+    """
     t = F.trim(col(c))
-    pattern = (r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$" if allow_time
-               else r"^(\d{4})-(\d{2})-(\d{2})()()()$")
-    ok = t.rlike(pattern)
-    parts = [F.regexp_extract(t, pattern, i) for i in range(1, 7)]
-    hh, mi, ss = (F.when(p != F.lit(""), p).otherwise(F.lit("0")) for p in parts[3:])
-    return F.when(ok, _ymd_hms(parts[0], parts[1], parts[2], hh, mi, ss))
+    date_only = parse_iso_date(t).cast("timestamp_ntz")
+    if not allow_time:
+        return date_only
+    p = ISO_DATETIME_PATTERN
+    parts = [F.regexp_extract(t, p, i) for i in range(1, 7)]
+    with_time = F.when(t.rlike(p), _ymd_hms(*parts))
+    return F.coalesce(date_only, with_time)
 
 
 def parse_date_multi(c: ColumnOrName) -> Column:
     """Trimmed ``yyyy-MM-dd`` or ``yyyy/MM/dd`` naming a real date, as a
     date; other layouts, empty text and words give null."""
     t = F.trim(col(c))
-    pattern = r"^(\d{4})[-/](\d{2})[-/](\d{2})$"
-    same_sep = F.substring(t, 5, 1) == F.substring(t, 8, 1)
-    ts = _ymd_hms(*(F.regexp_extract(t, pattern, i) for i in range(1, 4)))
-    return F.when(t.rlike(pattern) & same_sep, ts.cast("date"))
+    slashed = r"^\d{4}/\d{2}/\d{2}$"
+    return F.coalesce(parse_iso_date(t),
+                      F.when(t.rlike(slashed), F.try_to_date(t, "yyyy/MM/dd")))
 
 
 # month/day/year hour:minute with optional :second, numbers unpadded.

@@ -44,32 +44,43 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _as_text(field) -> Column:
+    """A column's values as text that compares the way the values do: text
+    casts of numbers, dates and times are exact, and adding 0.0 to a
+    floating-point value folds -0.0 into 0.0 as numeric equality does."""
+    c = F.col(f"`{field.name}`")
+    if field.dataType.typeName() in ("double", "float"):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
 def table_profile(name: str, df: DataFrame) -> DataFrame:
     """Row, null and exact distinct counts of every column of one table, plus
     a ``'*'`` row whose n_distinct counts distinct whole rows (nulls equal).
 
-    The per-column counts are one aggregate; Spark evaluates the distinct
-    counts with a single expand-and-shuffle of (column, value) pairs, each
-    pre-aggregated per task, so the table is read once.
+    One scan: every row is turned into (column, value) pairs -- the whole
+    row, as JSON with nulls kept, standing for column ``'*'`` -- and the
+    pairs are counted per distinct value.  The per-value counts combine
+    partially in each task, so a value held by a third of the rows costs one
+    pair per task, not one per row; a second, tiny aggregate folds the
+    values of each column into its null and distinct counts.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    per_col = df.agg(*aggs)
-    stack = ", ".join(f"'{_quote(c)}', n{i}, d{i}" for i, c in enumerate(cols))
-    columns = per_col.selectExpr(
-        f"'{_quote(name)}' as table_name", "n_rows",
-        f"stack({len(cols)}, {stack}) as (column_name, n_null, n_distinct)")
-    star = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                  F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("n_distinct"))
-    star = star.select(F.lit(name).alias("table_name"), F.lit("*").alias("column_name"),
-                       F.col("n_rows"), F.lit(0).cast("bigint").alias("n_null"), F.col("n_distinct"))
-    columns = columns.select("table_name", "column_name", "n_rows",
-                             F.col("n_null").cast("bigint").alias("n_null"),
-                             F.col("n_distinct").cast("bigint").alias("n_distinct"))
-    return columns.unionByName(star)
+    fields = df.schema.fields
+    whole_row = F.to_json(F.struct(*[F.col(f"`{f.name}`") for f in fields]),
+                          {"ignoreNullFields": "false"})
+    pairs = [F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(fields)]
+    pairs.append(F.struct(F.lit(-1).alias("i"), whole_row.alias("v")))
+    exploded = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.i", "p.v")
+    per_value = exploded.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy("i").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.count("v").alias("n_distinct"))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    column_name = F.when(F.col("i") < 0, F.lit("*")).otherwise(F.element_at(names, F.col("i") + 1))
+    return per_col.select(F.lit(name).alias("table_name"), column_name.alias("column_name"),
+                          F.col("n_rows").cast("bigint"), F.col("n_null").cast("bigint"),
+                          F.col("n_distinct").cast("bigint"))
 
 
 def audit_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
