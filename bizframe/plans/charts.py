@@ -300,7 +300,7 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(read_chart_entries(spark, data_dir), job_folder(spark, "charts_report"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statement of the cleaned rows' per-song country summary.
 
 _CLEAN_SQL = """

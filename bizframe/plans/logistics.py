@@ -261,7 +261,7 @@ def orphan_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_audit(load_network(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _DATE = """CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}|\\d{{4}}/\\d{{2}}/\\d{{2}}')
   THEN TRY_CAST(replace(trim({c}), '/', '-') AS DATE) END"""

@@ -292,7 +292,7 @@ def report_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_lenient(read_order_extract(spark, data_dir), job_folder(spark, "orders_report_lenient"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the cleaned rows and the monthly totals.
 
 _AMOUNT_SQL = """CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')

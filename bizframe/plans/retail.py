@@ -72,9 +72,9 @@ def lines_with_orders(t: Shop, orders: DataFrame | None = None) -> DataFrame:
 def completed_product_value(t: Shop) -> DataFrame:
     """Revenue of each completed order per product name, rounded to cents.
 
-    The source report divides by the number of distinct orders in each
-    (order, product name) group, which is always 1; the division is kept so
-    the value is the report's "average product value".
+    The value is the group's revenue divided by the number of distinct
+    orders in the group, which is always 1; the division is kept so the
+    value reads as an "average product value".
     """
     orders = t.orders.where(_is_completed(F.col("status"))).select("order_id", "status")
     lines = lines_with_orders(t, orders)
@@ -153,7 +153,8 @@ def monthly_revenue(t: Shop, spark: SparkSession, year: int = 2025) -> DataFrame
 
 def monthly_revenue_as_written(t: Shop, spark: SparkSession, year: int = 2025) -> DataFrame:
     """Only the months of ``year`` that have joined lines, in calendar order
-    (the source report's inner join removes the empty months)."""
+    (the form in which an inner join after the month list drops the empty
+    months)."""
     per_month = _monthly(t, year)
     return (per_month.join(F.broadcast(month_spine(spark)), "month_num")
             .orderBy("month_num")
@@ -275,7 +276,7 @@ def customer_spend_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend_tiers(load_shop(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL stating what each analysis returns, over views named after the
 # raw tables.  Used by the tests as an independent statement of the result.
 

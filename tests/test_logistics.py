@@ -76,7 +76,7 @@ def test_vehicle_repairs_only_known_misspellings(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_cleaning_matches_reference_sql(spark, data_root, folder):
+def test_cleaning_matches_duckdb_statement(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert rows_of(logistics.clean_shipments_job(spark, data_dir)) == duckdb_rows(data_dir, logistics.CLEAN_SHIPMENTS_SQL)
     assert rows_of(logistics.clean_routes_job(spark, data_dir)) == duckdb_rows(data_dir, logistics.CLEAN_ROUTES_SQL)

@@ -94,7 +94,7 @@ def test_reports_write_outputs_and_replace_on_rerun(raw, scratch):
     assert lenient == {"processed_orders": 3, "Total_Spend": 3, "Monthly_Sales": 2}
 
 
-def test_strict_monthly_matches_reference_sql(spark, data_root):
+def test_strict_monthly_matches_duckdb_statement(spark, data_root):
     from conftest import duckdb_rows, rows_of
 
     for folder in ("sf0.01", "odd"):

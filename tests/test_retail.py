@@ -136,7 +136,7 @@ def test_serial_ids_are_consecutive_in_key_order(spark):
     assert [p for p, _ in got] == sorted(ids)
 
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "category_share": retail.CATEGORY_SHARE_SQL,
     "category_revenue": retail.CATEGORY_REVENUE_SQL,
     "customer_order_count": retail.CUSTOMER_ORDER_COUNT_SQL,
@@ -151,9 +151,9 @@ REFERENCE_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_statement(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     job = getattr(retail, f"{name}_job")
-    assert rows_of(job(spark, data_dir)) == duckdb_rows(data_dir, REFERENCE_SQL[name])
+    assert rows_of(job(spark, data_dir)) == duckdb_rows(data_dir, DUCKDB_SQL[name])
