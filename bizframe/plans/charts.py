@@ -297,7 +297,7 @@ def explicit_share_by_country_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(read_chart_entries(spark, data_dir), job_folder(spark, "charts_report"))
+    return report(read_chart_entries(spark, data_dir), job_folder(spark, "charts_report", data_dir))
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -281,15 +281,15 @@ def top_customers_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_round_trip(clean_lenient_job(spark, data_dir), job_folder(spark, "orders_csv_round_trip"))
+    return csv_round_trip(clean_lenient_job(spark, data_dir), job_folder(spark, "orders_csv_round_trip", data_dir))
 
 
 def report_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_strict(read_order_extract(spark, data_dir), job_folder(spark, "orders_report_strict"))
+    return report_strict(read_order_extract(spark, data_dir), job_folder(spark, "orders_report_strict", data_dir))
 
 
 def report_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_lenient(read_order_extract(spark, data_dir), job_folder(spark, "orders_report_lenient"))
+    return report_lenient(read_order_extract(spark, data_dir), job_folder(spark, "orders_report_lenient", data_dir))
 
 
 # ---------------------------------------------------------------- DuckDB statements

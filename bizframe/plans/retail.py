@@ -496,11 +496,11 @@ def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(load_shop(spark, data_dir), job_folder(spark, "retail_load"))
+    return load(load_shop(spark, data_dir), job_folder(spark, "retail_load", data_dir))
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(load_shop(spark, data_dir), spark, job_folder(spark, "retail_report"))
+    return report(load_shop(spark, data_dir), spark, job_folder(spark, "retail_report", data_dir))
 
 
 def serial_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ funnelled whole through one task, as a ``row_number`` window would do.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -493,24 +492,20 @@ def domain_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_audit(stage(read_extract(spark, data_dir)))
 
 
-def _input_tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-
-
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(read_extract(spark, data_dir), job_folder(spark, "supply_load"))
+    return load(read_extract(spark, data_dir), job_folder(spark, "supply_load", data_dir))
 
 
 def kpi_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    load_dir = job_folder(spark, "supply_kpi_report_load")
+    load_dir = job_folder(spark, "supply_load", data_dir)
     load(read_extract(spark, data_dir), load_dir).collect()
-    return kpi_report(spark, load_dir, job_folder(spark, "supply_kpi_report"))
+    return kpi_report(spark, load_dir, job_folder(spark, "supply_kpi_report", data_dir))
 
 
 def monthly_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # The version folder is tied to the input, so a rerun over the same
     # extract resumes and a run over another extract starts afresh.
-    folder = job_folder(spark, f"supply_products_monthly-{_input_tag(data_dir)}")
+    folder = job_folder(spark, "supply_products_monthly", data_dir)
     return replay_monthly_upserts(read_extract(spark, data_dir), folder)
 
 

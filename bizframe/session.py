@@ -7,6 +7,7 @@ mode) or the physical plan (adaptive execution, shuffle width).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -80,6 +81,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder under the shared folder, reused by reruns of a job."""
-    return f"{shared_dir(spark)}/{name}"
+def job_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable folder under the shared folder, reused by reruns of a job.
+
+    With ``source`` (the input the job reads) the folder name carries a
+    digest of it, so reruns over the same input replace or resume their own
+    results while jobs over other inputs never touch them.
+    """
+    if source is None:
+        return f"{shared_dir(spark)}/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_dir(spark)}/{name}-{digest}"

@@ -79,7 +79,6 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
             .option("escape", '"')
             .option("multiLine", multi_line)
             .option("inferSchema", False)
-            .option("nullValue", None)
             .csv(path))
 
 
