@@ -2,9 +2,10 @@
 
 These run on aggregated rows wherever possible: a window without a
 partition key (or a partition holding a hot key) puts every row through one
-task, so totals come from a scalar subquery (computed once, broadcast as a
-value) and per-group top-k uses ``row_number`` which Spark plans as a
-``WindowGroupLimit`` on both sides of the shuffle.
+task, so totals come from a scalar subquery over a materialised aggregate
+(computed once, used as a constant) and per-group top-k uses
+``row_number``, which Spark plans as a ``WindowGroupLimit`` on both sides of
+the shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizframe.functions.expressions import col, safe_percent
+from bizframe.session import shared_dir
 
 
 def total_of(df: DataFrame, value: str | Column) -> Column:
@@ -24,12 +26,25 @@ def total_of(df: DataFrame, value: str | Column) -> Column:
     return df.agg(F.sum(col(value))).scalar()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the
+    session's shared checkpoint folder, so later plans that use it twice
+    (for example a row set and its own total) do not recompute its inputs."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def share_of_total(df: DataFrame, value: str, out: str, scale: int = 2,
                    dtype: str = "decimal(38,2)") -> DataFrame:
     """Add ``out`` = 100 x value / sum(value) rounded half away from zero;
-    null when the value is null or the total is zero."""
-    total = total_of(df, value)
-    return df.withColumn(out, safe_percent(F.col(value), total, scale).cast(dtype))
+    null when the value is null or the total is zero.
+
+    ``df`` (usually an aggregate) is materialised first, so the total -- a
+    scalar subquery -- and the rows read the same stored result instead of
+    each recomputing the joins behind it."""
+    done = materialize(df)
+    total = total_of(done, value)
+    return done.withColumn(out, safe_percent(F.col(value), total, scale).cast(dtype))
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Column, out: str = "rank") -> DataFrame:

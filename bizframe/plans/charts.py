@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizframe.functions.expressions import (approx_distinct, month_bucket, parse_iso_datetime, safe_percent,
@@ -101,7 +101,12 @@ def clean(raw: DataFrame) -> DataFrame:
 
 def profile(df: DataFrame) -> DataFrame:
     """(metric, item, n): nulls per column, repeated rows, and frequencies
-    of country and release date."""
+    of country and release date.
+
+    Four small aggregates over the same rows: the null counts are one
+    global aggregate, repeated rows a distinct count over whole-row structs
+    (compared in Spark's binary row form), and the two frequency tables read
+    only their own column thanks to column pruning."""
     nulls = null_profile(df).select(F.lit("null_count").alias("metric"), F.col("column_name").alias("item"),
                                     F.col("n_null").cast("bigint").alias("n"))
     dups = df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in df.columns])))
@@ -117,8 +122,10 @@ def profile(df: DataFrame) -> DataFrame:
 
 def countries(df: DataFrame) -> DataFrame:
     """Distinct country values with how many there are."""
+    # Distinct countries are few (one per chart), so the count is a window
+    # over the distinct rows rather than a second pass over the table.
     distinct = df.select("country").distinct()
-    n = distinct.agg(F.count(F.lit(1))).scalar()
+    n = F.count(F.lit(1)).over(Window.partitionBy())
     return distinct.select("country", n.cast("bigint").alias("n_countries"))
 
 
