@@ -72,25 +72,31 @@ def lines_with_orders(t: Shop, orders: DataFrame | None = None) -> DataFrame:
 def completed_product_value(t: Shop) -> DataFrame:
     """Revenue of each completed order per product name, rounded to cents.
 
-    The value is the group's revenue divided by the number of distinct
-    orders in the group, which is always 1; the division is kept so the
-    value reads as an "average product value".
+    The value reads as an "average product value": the group's revenue over
+    the number of distinct orders in the group.  Every group holds exactly
+    one order (the order id is a grouping key), so the division by one is
+    left out of the plan instead of costing a distinct-count stage.
     """
     orders = t.orders.where(_is_completed(F.col("status"))).select("order_id", "status")
     lines = lines_with_orders(t, orders)
     return (lines.groupBy("order_id", "product_name", "status")
-            .agg((F.sum("revenue") / F.count_distinct("order_id")).alias("v"))
+            .agg(F.sum("revenue").alias("v"))
             .select("order_id", "product_name", "status",
                     F.round("v", 2).cast("decimal(38,2)").alias("avg_product_value")))
 
 
 def average_order_value(t: Shop) -> DataFrame:
     """Completed revenue divided by the number of completed orders that have
-    at least one joined line, rounded to cents."""
+    at least one joined line, rounded to cents.
+
+    Revenue is first summed per order, then the per-order sums are averaged
+    in a global aggregate: two partial aggregations instead of one
+    distinct-count expansion.
+    """
     orders = t.orders.where(_is_completed(F.col("status"))).select("order_id")
-    lines = lines_with_orders(t, orders)
-    v = F.try_divide(F.sum("revenue"), F.count_distinct("order_id").cast("decimal(20,0)"))
-    return lines.agg(F.round(v, 2).cast("decimal(38,2)").alias("avg_order_value"))
+    per_order = lines_with_orders(t, orders).groupBy("order_id").agg(F.sum("revenue").alias("r"))
+    v = F.try_divide(F.sum("r"), F.count(F.lit(1)).cast("decimal(20,0)"))
+    return per_order.agg(F.round(v, 2).cast("decimal(38,2)").alias("avg_order_value"))
 
 
 def category_share(t: Shop, year: int = 2025) -> DataFrame:
