@@ -52,6 +52,46 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Column, out: str = "ran
     return df.withColumn(out, F.rank().over(Window.partitionBy(*by).orderBy(order)))
 
 
+def rank_desc_within(df: DataFrame, by: str, value: str, out: str = "rank",
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1 + the number of rows in the same ``by`` group with a
+    strictly larger ``value`` (ties share a rank and leave gaps; null values
+    rank after all others), without putting a whole group in one task.
+
+    A window partitioned by the group sends every row of a group to one
+    task, so a group holding a third of the rows would serialise the job.
+    Instead:
+
+    1. rows collapse to distinct (group, value) pairs with their counts;
+    2. the pairs are range-partitioned on (group, value descending), so a
+       large group is spread over several partitions in value order, and
+       stored once (checkpoint) so the partition layout is fixed;
+    3. within each partition a running count gives the rows ahead of each
+       pair there; per (partition, group) totals -- at most partitions x
+       groups-per-partition rows -- give the rows ahead in earlier
+       partitions;
+    4. rank = 1 + both counts, joined back on (group, value).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    ranged = materialize(pairs.repartitionByRange(n, F.col(by).asc_nulls_first(), F.col(value).desc_nulls_last())
+                         .withColumn("__p", F.spark_partition_id()))
+    ahead_here = F.sum("__cnt").over(
+        Window.partitionBy("__p", by).orderBy(F.col(value).desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("__here", F.coalesce(ahead_here, F.lit(0)))
+    blocks = ranged.groupBy("__p", by).agg(F.sum("__cnt").alias("__block"))
+    ahead_before = F.sum("__block").over(
+        Window.partitionBy(by).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("__p", by, F.coalesce(ahead_before, F.lit(0)).alias("__before"))
+    ranks = (local.join(offsets, on=[local["__p"] == offsets["__p"], local[by].eqNullSafe(offsets[by])])
+             .select(local[by].alias(by), local[value].alias(value),
+                     (F.lit(1) + offsets["__before"] + local["__here"]).cast("int").alias(out)))
+    return df.join(ranks, on=[df[by].eqNullSafe(ranks[by]), df[value].eqNullSafe(ranks[value])]).drop(
+        ranks[by], ranks[value])
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order`` (planned as TakeOrderedAndProject:
     each task keeps its own k best rows, so only k x tasks rows move)."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bizframe.functions.expressions import is_blank, net_revenue, year_range
-from bizframe.operators.analytics import (band_counts, month_spine, rank_within,
+from bizframe.operators.analytics import (band_counts, month_spine, rank_desc_within,
                                           share_of_total, top_k)
 from bizframe.operators.keys import assign_ids
 from bizframe.operators.quality import any_of, audit_foreign_key, too_long
@@ -172,7 +172,7 @@ def product_rank(t: Shop) -> DataFrame:
     """Rank product names within each category by unrounded revenue."""
     sums = (lines_with_products(t).groupBy("category", "product_name")
             .agg(F.sum("revenue").alias("rev")))
-    ranked = rank_within(sums, ["category"], F.col("rev").desc_nulls_last(), "revenue_rank")
+    ranked = rank_desc_within(sums, "category", "rev", "revenue_rank")
     return ranked.select("category", "product_name",
                          F.round("rev", 2).cast("decimal(38,2)").alias("total_revenue"),
                          F.col("revenue_rank").cast("int"))

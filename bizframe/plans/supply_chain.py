@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from bizframe.functions.expressions import (approx_distinct, empty_to_null, exact_ratio,
                                             month_bucket, parse_mdy_datetime, safe_percent)
-from bizframe.operators.analytics import group_collated, rank_within
+from bizframe.operators.analytics import group_collated, rank_desc_within
 from bizframe.operators.keys import pick_per_key, smallest_row_per_key, upsert
 from bizframe.operators.quality import audit_foreign_key, audit_primary_key, too_long
 from bizframe.session import job_folder
@@ -222,7 +222,7 @@ def product_rank_in_category(items_df: DataFrame, products_df: DataFrame) -> Dat
     rank, null revenue ranks last."""
     rev = items_df.groupBy("product_card_id").agg(F.sum("order_item_total").alias("revenue"))
     joined = rev.join(products_df.select("product_card_id", "category_name", "product_name"), "product_card_id")
-    ranked = rank_within(joined, ["category_name"], F.col("revenue").desc_nulls_last(), "revenue_rank")
+    ranked = rank_desc_within(joined, "category_name", "revenue", "revenue_rank")
     return ranked.select("category_name", "product_card_id", "product_name",
                          F.col("revenue").cast("decimal(28,4)"), F.col("revenue_rank").cast("int"))
 

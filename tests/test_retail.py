@@ -157,3 +157,18 @@ def test_matches_duckdb_statement(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     job = getattr(retail, f"{name}_job")
     assert rows_of(job(spark, data_dir)) == duckdb_rows(data_dir, DUCKDB_SQL[name])
+
+
+def test_rank_desc_within_matches_window_rank_on_a_skewed_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from bizframe.operators.analytics import rank_desc_within
+
+    # one hot group holding most rows, ties, and null values and groups
+    rows = [("hot", i % 37 if i % 11 else None) for i in range(3000)]
+    rows += [("cold", v) for v in (5, 5, 3, None)] + [(None, 1), (None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = rank_desc_within(df, "g", "v", "r", partitions=7)
+    expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    assert rows_of(got) == rows_of(expected)
