@@ -2,7 +2,7 @@
 
 None of these sort the whole table in one task.  Serial ids are assigned per
 key range with broadcast range offsets; "one version per key" is an
-aggregate (``max_by``/``min`` over a struct) that combines partially before
+aggregate (``max``/``min`` over a struct) that combines partially before
 the shuffle, so a key holding a third of the rows is mostly reduced on the
 map side instead of landing whole in one task as a window would.
 """
@@ -22,7 +22,7 @@ def assign_ids(df: DataFrame, order_by: str, name: str = "serial_id", start: int
 
     1. Range boundaries come from an approximate quantile sketch; only the
        ``buckets - 1`` boundary values reach the driver.
-    2. Each row gets its bucket with a binary search over those boundaries.
+    2. Each row gets its bucket by counting the boundaries below its key.
     3. Rows per bucket are counted (one tiny aggregate) and turned into
        running offsets over at most ``buckets`` rows.
     4. The offsets are joined back (broadcast: bounded by ``buckets``) and
@@ -60,14 +60,15 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Column, values: Sequ
                  highest: bool = True) -> DataFrame:
     """One row per key: the ``values`` of the row with the highest (or
     lowest) ``order``.  Rows with a null ``order`` are picked only when the
-    key has no other row."""
-    packed = F.struct(*[F.col(c) for c in values])
+    key has no other row.  Rows that tie on ``order`` are resolved by their
+    values (the largest, or the smallest, as a struct), so the pick never
+    depends on row arrival order."""
     if highest:
-        rank_key = F.struct(order.isNotNull().alias("has"), order.alias("o"))
-        chosen = F.max_by(packed, rank_key)
+        packed = F.struct(order.isNotNull().alias("__has"), order.alias("__o"), *[F.col(c) for c in values])
+        chosen = F.max(packed)
     else:
-        rank_key = F.struct(order.isNull().alias("missing"), order.alias("o"))
-        chosen = F.min_by(packed, rank_key)
+        packed = F.struct(order.isNull().alias("__missing"), order.alias("__o"), *[F.col(c) for c in values])
+        chosen = F.min(packed)
     return df.groupBy(*keys).agg(chosen.alias("__v")).select(*keys, *[F.col("__v")[c].alias(c) for c in values])
 
 

@@ -293,3 +293,34 @@ SELECT route_id, shipment_id,
   expected_duration, actual_duration
 FROM r
 """
+
+WAREHOUSE_KPIS_SQL = f"""
+WITH s AS ({CLEAN_SHIPMENTS_SQL}),
+r AS ({CLEAN_ROUTES_SQL}),
+v AS (SELECT vehicle_id FROM vehicles),
+d AS (SELECT driver_id FROM drivers),
+j AS (
+  SELECT w.country, w.warehouse_name, s.status, r.distance_km, s.shipping_cost,
+         CASE WHEN r.actual_duration IS NOT NULL AND r.actual_duration > r.expected_duration
+              THEN 1 ELSE 0 END AS late_flag
+  FROM s JOIN r ON s.shipment_id = r.shipment_id
+         JOIN warehouses w ON s.warehouse_id = w.warehouse_id
+         JOIN v ON s.vehicle_id = v.vehicle_id
+         JOIN d ON s.driver_id = d.driver_id),
+a AS (
+  SELECT country, warehouse_name, count(*) AS n,
+         count(*) FILTER (WHERE status = 'Delivered') AS delivered,
+         count(*) FILTER (WHERE status = 'Delivered' AND late_flag = 0) AS on_time,
+         CAST(sum(distance_km) * 100000 AS HUGEINT) AS dist_u, count(distance_km) AS dist_n,
+         CAST(sum(shipping_cost) * 100 AS HUGEINT) AS cost_c, count(shipping_cost) AS cost_n,
+         sum(shipping_cost) AS cost_sum
+  FROM j GROUP BY country, warehouse_name)
+SELECT country, warehouse_name, CAST(n AS BIGINT) AS total_shipments, CAST(delivered AS BIGINT) AS delivered_shipments,
+       CAST(((2 * 10000 * on_time + n) // (2 * n)) / 100 AS DECIMAL(10,2)) AS on_time_percent,
+       CAST(CASE WHEN dist_n > 0 THEN (2 * dist_u + dist_n * 1000) // (2 * dist_n * 1000) / 100 END
+            AS DECIMAL(16,2)) AS avg_distance_km,
+       CAST(CASE WHEN cost_n > 0 THEN (2 * cost_c + cost_n) // (2 * cost_n) / 100 END AS DECIMAL(10,2))
+         AS avg_shipping_cost,
+       CAST(cost_sum AS DECIMAL(20,2)) AS total_revenue
+FROM a
+"""

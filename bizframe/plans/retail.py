@@ -443,8 +443,8 @@ def _load_metrics(name: str, df: DataFrame, stored: dict[str, DataFrame]) -> Dat
             "shop_order_items": [("order_id", "shop_orders", "order_id"),
                                  ("product_id", "shop_products", "product_id")]}.get(name, [])
     for i, (col, parent, parent_key) in enumerate(refs):
-        keys = stored[parent].select(F.col(parent_key).alias(f"__p{i}")).where(F.col(f"__p{i}").isNotNull()) \
-            .withColumn(f"__hit{i}", F.lit(True))
+        keys = (stored[parent].select(F.col(parent_key).alias(f"__p{i}")).where(F.col(f"__p{i}").isNotNull())
+                .distinct().withColumn(f"__hit{i}", F.lit(True)))
         rows = rows.join(keys, F.col(col) == F.col(f"__p{i}"), "left")
         orphan_conds.append(F.col(col).isNotNull() & F.col(f"__hit{i}").isNull())
     totals = rows.agg(F.count(F.lit(1)).alias("row_count"),

@@ -87,3 +87,9 @@ def test_orphans_never_reach_the_detail(spark, sf_small):
     flagged = logistics.orphan_audit(net).select("shipment_id")
     detail = logistics.shipment_detail(net).select("shipment_id")
     assert flagged.join(detail, "shipment_id").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_warehouse_kpis_match_duckdb_statement(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert rows_of(logistics.warehouse_kpis_job(spark, data_dir)) == duckdb_rows(data_dir, logistics.WAREHOUSE_KPIS_SQL)

@@ -172,3 +172,26 @@ def test_rank_desc_within_matches_window_rank_on_a_skewed_group(spark):
     got = rank_desc_within(df, "g", "v", "r", partitions=7)
     expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_load_audit_matches_brute_force_on_odd_tables(spark, odd_dir, scratch):
+    import duckdb
+
+    got = {r.table_name: tuple(r)[1:] for r in retail.load(retail.load_shop(spark, odd_dir), f"{scratch}/l").collect()}
+    con = duckdb.connect()
+    for t in retail.SHOP_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
+    sizes = {t: retail.TEXT_SIZES[t] for t in retail.SHOP_TABLES}
+    refs = {"shop_orders": [("customer_id", "shop_customers", "customer_id")],
+            "shop_order_items": [("order_id", "shop_orders", "order_id"), ("product_id", "shop_products", "product_id")]}
+    for t in retail.SHOP_TABLES:
+        key = retail.SHOP_KEYS[t]
+        n = con.execute(f"SELECT count(*) FROM {t}").fetchone()[0]
+        pk = con.execute(f"SELECT count(*) FROM {t} WHERE {key} IS NULL OR {key} IN "
+                         f"(SELECT {key} FROM {t} GROUP BY {key} HAVING count(*) > 1)").fetchone()[0]
+        orphan = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pk_} FROM {p} WHERE {pk_} IS NOT NULL))"
+                             for c, p, pk_ in refs.get(t, [])) or "FALSE"
+        fk = con.execute(f"SELECT count(*) FROM {t} WHERE {orphan}").fetchone()[0]
+        long_ = " OR ".join(f"coalesce(length({c}) > {s}, FALSE)" for c, s in sizes[t].items()) or "FALSE"
+        tl = con.execute(f"SELECT count(*) FROM {t} WHERE {long_}").fetchone()[0]
+        assert got[t] == (n, pk, fk, tl), t

@@ -170,3 +170,73 @@ def test_approx_customers_within_five_percent(spark, sf_small):
     joined = approx.join(exact, on, "full")
     assert joined.where("exact is null or approx_customers is null").count() == 0
     assert joined.where("abs(approx_customers - exact) > 0.05 * exact").count() == 0
+
+
+def _mdy(text):
+    import re
+
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?", text or "")
+    if not m:
+        return None
+    try:
+        return dt.datetime(int(m[3]), int(m[1]), int(m[2]), int(m[4]), int(m[5]), int(m[6] or 0))
+    except ValueError:
+        return None
+
+
+def test_tables_match_brute_force_on_odd_rows(spark, odd_dir):
+    raw = [r.asDict() for r in sc.read_extract(spark, odd_dir).collect()]
+
+    def nz(v):
+        return None if v == "" else v
+
+    def pick(rows, key, highest):
+        """Winning row per key; keys whose best rank is shared by differing
+        rows (repeated item ids) are left out, as any of them may win."""
+        best, tied = {}, set()
+        for r in rows:
+            k = r[key]
+            if k is None:
+                continue
+            item = r["order_item_id"]
+            rank = (item is not None, item if item is not None else 0)
+            if not highest:
+                rank = (item is None, item if item is not None else 0)
+            if k not in best or (rank > best[k][0] if highest else rank < best[k][0]):
+                best[k] = (rank, r)
+                tied.discard(k)
+            elif rank == best[k][0] and r != best[k][1]:
+                tied.add(k)
+        return {k: v[1] for k, v in best.items() if k not in tied}
+
+    customers = {k: (k, *[nz(r[f"customer_{c}"]) for c in ("fname", "lname", "email", "segment", "city", "state",
+                                                             "country", "street", "zipcode")])
+                 for k, r in pick(raw, "customer_id", False).items()}
+    raw_df = sc.read_extract(spark, odd_dir)
+    got_customers = {r.customer_id: tuple(r) for r in sc.customers(raw_df).collect()}
+    assert {k: got_customers[k] for k in customers} == customers
+    products = {k: (k, nz(r["product_name"]), r["product_category_id"], r["category_id"], nz(r["category_name"]),
+                    r["product_price"], r["product_status"]) for k, r in pick(raw, "product_card_id", True).items()}
+    got_products = {r.product_card_id: tuple(r) for r in sc.products(raw_df).collect()}
+    assert {k: got_products[k] for k in products} == products
+    orders = {k: (k, r["order_customer_id"], r["order_status"], r["order_region"], r["order_state"],
+                  r["order_country"], r["order_city"], r["market"], _mdy(r["order_date"]), _mdy(r["shipping_date"]),
+                  r["days_for_shipment_scheduled"], r["days_for_shipping_real"], r["late_delivery_risk"],
+                  r["delivery_status"], r["shipping_mode"], r["order_profit_per_order"], r["sales_per_customer"],
+                  r["benefit_per_order"]) for k, r in pick(raw, "order_id", False).items()}
+    got_orders = {r.order_id: tuple(r) for r in sc.orders(raw_df).collect()}
+    assert {k: got_orders[k] for k in orders} == orders
+    items = {}
+    for r in raw:
+        if r["order_item_id"] is None:
+            continue
+        t = (r["order_item_id"], r["order_id"], r["order_item_cardprod_id"], r["order_item_quantity"],
+             r["order_item_product_price"], r["order_item_total"], r["order_item_discount"],
+             r["order_item_discount_rate"], r["order_item_profit_ratio"], r["sales"])
+        cur = items.get(t[0])
+        rank = (t[1] is None, t[1] if t[1] is not None else 0)
+        if cur is None or rank < (cur[1] is None, cur[1] if cur[1] is not None else 0):
+            items[t[0]] = t
+    got = {r.order_item_id: tuple(r) for r in sc.order_items(raw_df).collect()}
+    assert got.keys() == items.keys()
+    assert all(got[k][1] == items[k][1] for k in items)
