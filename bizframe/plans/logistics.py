@@ -324,3 +324,46 @@ SELECT country, warehouse_name, CAST(n AS BIGINT) AS total_shipments, CAST(deliv
        CAST(cost_sum AS DECIMAL(20,2)) AS total_revenue
 FROM a
 """
+
+_DETAIL_SQL = f"""
+  SELECT s.shipment_id, s.driver_id, coalesce(dr.first_name, '') || ' ' || coalesce(dr.last_name, '') AS driver_name,
+         CASE WHEN lower(trim(v.vehicle_type)) = 'trcuk' THEN 'Truck'
+              WHEN lower(trim(v.vehicle_type)) = 'lorrie' THEN 'Lorry'
+              WHEN lower(trim(v.vehicle_type)) = 'vann' THEN 'Van'
+              ELSE v.vehicle_type END AS vehicle_type,
+         r.distance_km,
+         CASE WHEN r.actual_duration IS NOT NULL AND r.actual_duration > r.expected_duration
+              THEN 1 ELSE 0 END AS late_flag
+  FROM ({CLEAN_SHIPMENTS_SQL}) s
+  JOIN ({CLEAN_ROUTES_SQL}) r ON s.shipment_id = r.shipment_id
+  JOIN warehouses w ON s.warehouse_id = w.warehouse_id
+  JOIN vehicles v ON s.vehicle_id = v.vehicle_id
+  JOIN drivers dr ON s.driver_id = dr.driver_id
+"""
+
+VEHICLE_TYPE_KPIS_SQL = f"""
+WITH a AS (
+  SELECT vehicle_type, count(*) AS legs, count(*) FILTER (WHERE late_flag = 1) AS late,
+         CAST(sum(distance_km) * 100000 AS HUGEINT) AS dist_u, count(distance_km) AS dist_n
+  FROM ({_DETAIL_SQL}) GROUP BY vehicle_type)
+SELECT vehicle_type, CAST(legs AS BIGINT) AS legs, CAST(late AS BIGINT) AS late_legs,
+       CAST(((2 * 10000 * late + legs) // (2 * legs)) / 100 AS DECIMAL(10,2)) AS late_percent,
+       CAST(CASE WHEN dist_n > 0 THEN (2 * dist_u + dist_n * 1000) // (2 * dist_n * 1000) / 100 END
+            AS DECIMAL(16,2)) AS avg_distance_km
+FROM a
+"""
+
+DRIVER_LATE_RATE_SQL = f"""
+WITH a AS (
+  SELECT driver_id, driver_name, count(*) AS legs, count(*) FILTER (WHERE late_flag = 1) AS late
+  FROM ({_DETAIL_SQL}) GROUP BY driver_id, driver_name)
+SELECT driver_id, driver_name, CAST(legs AS BIGINT) AS legs, CAST(late AS BIGINT) AS late_legs,
+       CAST(((2 * 10000 * late + legs) // (2 * legs)) / 100 AS DECIMAL(10,2)) AS late_percent
+FROM a
+"""
+
+MONTHLY_COST_SQL = f"""
+SELECT warehouse_id, strftime(ship_date, '%Y-%m') AS ship_month, CAST(count(*) AS BIGINT) AS shipment_rows,
+       CAST(count(DISTINCT shipment_id) AS BIGINT) AS shipments, CAST(sum(shipping_cost) AS DECIMAL(20,2)) AS total_cost
+FROM ({CLEAN_SHIPMENTS_SQL}) GROUP BY 1, 2
+"""

@@ -93,3 +93,13 @@ def test_orphans_never_reach_the_detail(spark, sf_small):
 def test_warehouse_kpis_match_duckdb_statement(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert rows_of(logistics.warehouse_kpis_job(spark, data_dir)) == duckdb_rows(data_dir, logistics.WAREHOUSE_KPIS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [("vehicle_type_kpis", logistics.VEHICLE_TYPE_KPIS_SQL),
+                                      ("driver_late_rate", logistics.DRIVER_LATE_RATE_SQL),
+                                      ("monthly_cost", logistics.MONTHLY_COST_SQL)])
+def test_reports_match_duckdb_statements(spark, data_root, folder, name, sql):
+    data_dir = f"{data_root}/{folder}"
+    job = getattr(logistics, f"{name}_job")
+    assert rows_of(job(spark, data_dir)) == duckdb_rows(data_dir, sql)
