@@ -333,3 +333,29 @@ WITH c AS ({_CLEAN_SQL})
 SELECT song_name || ' - ' || artists AS song_artists, avg(song_popularity) AS song_popularity
 FROM c GROUP BY 1 ORDER BY song_popularity DESC NULLS LAST, song_artists ASC LIMIT 10
 """
+
+TOP_SONGS_BY_COUNTRY_SQL = f"""
+WITH c AS ({_CLEAN_SQL}),
+m AS (SELECT country, song_name, avg(song_popularity) AS song_popularity FROM c
+      WHERE country IN ('US', 'HK', 'IN', 'FR', 'JP', 'BR') GROUP BY country, song_name),
+r AS (SELECT *, row_number() OVER (PARTITION BY country
+                                   ORDER BY song_popularity DESC NULLS LAST, song_name ASC) AS rn FROM m)
+SELECT country, song_name, song_popularity FROM r WHERE rn <= 10
+"""
+
+EXPLICIT_SHARE_BY_COUNTRY_SQL = """
+WITH c AS (
+  SELECT coalesce(country, 'N/A') AS country,
+         CASE lower(trim(is_explicit)) WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS e
+  FROM chart_entries WHERE name IS NOT NULL AND artists IS NOT NULL),
+a AS (SELECT country, count(*) AS n, count(*) FILTER (WHERE e) AS x, count(e) AS k FROM c GROUP BY country)
+SELECT country, CAST(n AS BIGINT) AS chart_rows, CAST(x AS BIGINT) AS explicit_rows, CAST(k AS BIGINT) AS known_rows,
+       CAST(CASE WHEN k > 0 THEN ((2 * 10000 * x + k) // (2 * k)) / 100 END AS DECIMAL(10,2)) AS explicit_percent
+FROM a
+"""
+
+COUNTRIES_SQL = """
+WITH d AS (SELECT DISTINCT coalesce(country, 'N/A') AS country FROM chart_entries
+           WHERE name IS NOT NULL AND artists IS NOT NULL)
+SELECT country, (SELECT count(*) FROM d) AS n_countries FROM d
+"""
