@@ -524,3 +524,68 @@ def stage_from_csv(spark: SparkSession, path: str, stage_path: str,
     once at ``stage_path``, the staging table."""
     return read_csv_typed(spark, path, staging_schema(), encoding=encoding, null_token="\\N",
                           stage_path=stage_path)
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Order headers come from the row with the lowest item id per order; item
+# facts from the row with the lowest order id per item.
+
+_MDY_SQL = """CASE WHEN regexp_full_match({c}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}(:\\d{{2}})?')
+  THEN try_strptime({c}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) END"""
+
+_ORDERS_SQL = f"""
+  SELECT order_id, unnest(o.v) FROM (
+    SELECT order_id, arg_min({{'customer_id': order_customer_id, 'order_region': order_region, 'market': market,
+                               'order_datetime': {_MDY_SQL.format(c='order_date')},
+                               'ship_datetime': {_MDY_SQL.format(c='shipping_date')},
+                               'days_ship_scheduled': days_for_shipment_scheduled,
+                               'days_ship_real': days_for_shipping_real,
+                               'late_delivery_risk': late_delivery_risk, 'shipping_mode': shipping_mode}},
+                             (order_item_id IS NULL, order_item_id)) AS v
+    FROM supply_raw WHERE order_id IS NOT NULL GROUP BY order_id) o
+"""
+
+_ITEMS_SQL = """
+  SELECT order_item_id, arg_min({'order_id': order_id, 'total': order_item_total},
+                                (order_id IS NULL, order_id)) AS v
+  FROM supply_raw WHERE order_item_id IS NOT NULL GROUP BY order_item_id
+"""
+
+REGION_REVENUE_SQL = f"""
+WITH o AS ({_ORDERS_SQL}), i AS ({_ITEMS_SQL})
+SELECT o.order_region, CAST(round(sum(i.v.total), 2) AS DECIMAL(28,2)) AS revenue
+FROM i JOIN o ON i.v.order_id = o.order_id GROUP BY o.order_region
+"""
+
+ON_TIME_COUNTS_SQL = f"""
+WITH o AS ({_ORDERS_SQL})
+SELECT CASE WHEN days_ship_real <= days_ship_scheduled THEN 'On-Time' ELSE 'Delayed' END AS status,
+       count(*) AS cnt
+FROM o GROUP BY 1
+"""
+
+AVG_DAYS_TO_SHIP_SQL = f"""
+WITH o AS ({_ORDERS_SQL}),
+d AS (SELECT date_diff('day', CAST(order_datetime AS DATE), CAST(ship_datetime AS DATE)) AS days FROM o
+      WHERE order_datetime IS NOT NULL AND ship_datetime IS NOT NULL)
+SELECT CAST(CASE WHEN count(*) > 0 THEN
+         sign(sum(days)) * ((2 * abs(sum(days)) * 100 + count(*)) // (2 * count(*))) / 100 END AS DECIMAL(10,2))
+       AS avg_days_to_ship
+FROM d
+"""
+
+LATE_SHARE_BY_MODE_SQL = f"""
+WITH o AS ({_ORDERS_SQL}),
+a AS (SELECT shipping_mode, count(*) AS n, count(*) FILTER (WHERE late_delivery_risk = 1) AS late
+      FROM o GROUP BY shipping_mode)
+SELECT shipping_mode, n AS orders, late AS late_orders,
+       CAST(((2 * 10000 * late + n) // (2 * n)) / 100 AS DECIMAL(10,2)) AS late_percent
+FROM a
+"""
+
+MARKET_MONTHLY_REVENUE_SQL = f"""
+WITH o AS ({_ORDERS_SQL}), i AS ({_ITEMS_SQL})
+SELECT o.market, strftime(o.order_datetime, '%Y-%m') AS order_month,
+       CAST(round(sum(i.v.total), 2) AS DECIMAL(28,2)) AS revenue, count(DISTINCT o.order_id) AS orders
+FROM i JOIN o ON i.v.order_id = o.order_id GROUP BY 1, 2
+"""

@@ -240,3 +240,15 @@ def test_tables_match_brute_force_on_odd_rows(spark, odd_dir):
     got = {r.order_item_id: tuple(r) for r in sc.order_items(raw_df).collect()}
     assert got.keys() == items.keys()
     assert all(got[k][1] == items[k][1] for k in items)
+
+
+@pytest.mark.parametrize("name,sql", [("region_revenue", sc.REGION_REVENUE_SQL),
+                                      ("on_time_counts", sc.ON_TIME_COUNTS_SQL),
+                                      ("avg_days_to_ship", sc.AVG_DAYS_TO_SHIP_SQL),
+                                      ("late_share_by_mode", sc.LATE_SHARE_BY_MODE_SQL),
+                                      ("market_monthly_revenue", sc.MARKET_MONTHLY_REVENUE_SQL)])
+def test_kpis_match_duckdb_statements(spark, sf_small, name, sql):
+    from conftest import duckdb_rows, rows_of
+
+    job = getattr(sc, f"{name}_job")
+    assert rows_of(job(spark, sf_small)) == duckdb_rows(sf_small, sql)
