@@ -312,3 +312,74 @@ SELECT strftime(d, '%Y-%m') AS Order_Month, CAST(sum(a) AS DECIMAL(28,2)) AS Amo
 FROM c WHERE d IS NOT NULL AND a IS NOT NULL AND i <> 'nan' AND n <> 'nan' AND p <> 'nan'
 GROUP BY 1 ORDER BY 1
 """
+
+
+def _title_sql(expr: str) -> str:
+    """DuckDB title case: letter runs get an upper-case first letter and
+    lower-case rest; other runs are kept."""
+    return (f"array_to_string(list_transform(regexp_extract_all({expr}, '\\p{{L}}+|\\P{{L}}+'), "
+            f"lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')")
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+
+_CLEAN_STRICT_SQL = f"""
+  SELECT {_title_sql(f"replace({_strip_sql('coalesce(order_id, ' + repr('nan') + ')')}, ' ', '_')")} AS Order_Id,
+         {_title_sql(f"replace({_strip_sql('coalesce(customer_name, ' + repr('nan') + ')')}, ' ', '_')")} AS Customer_Name,
+         {_DATE_SQL} AS Order_Date,
+         {_title_sql(_strip_sql("coalesce(product_category, 'nan')"))} AS Product_Category,
+         {_AMOUNT_SQL} AS Amount
+  FROM order_extract
+"""
+
+_STRICT_ROWS_SQL = f"""
+  SELECT * FROM ({_CLEAN_STRICT_SQL})
+  WHERE Order_Date IS NOT NULL AND Amount IS NOT NULL
+    AND Order_Id <> 'Nan' AND Customer_Name <> 'Nan' AND Product_Category <> 'Nan'
+"""
+
+CLEAN_STRICT_SQL = _STRICT_ROWS_SQL
+
+CATEGORY_SPEND_SQL = f"""
+SELECT Product_Category, CAST(sum(Amount) AS DECIMAL(28,2)) AS Amount FROM ({_STRICT_ROWS_SQL}) GROUP BY 1
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT Customer_Name, CAST(sum(Amount) AS DECIMAL(28,2)) AS Amount FROM ({_STRICT_ROWS_SQL})
+GROUP BY 1 ORDER BY Amount DESC, Customer_Name ASC LIMIT 5
+"""
+
+_LENIENT_ROWS_SQL = f"""
+  SELECT DISTINCT * FROM (
+    SELECT order_id AS Order_Id, {_title_sql("replace(customer_name, ' ', '_')")} AS Customer_Name,
+           {_DATE_SQL} AS Order_Date, {_title_sql("product_category")} AS Product_Category,
+           {_AMOUNT_SQL} AS Amount
+    FROM order_extract)
+  WHERE Customer_Name IS NOT NULL AND Order_Date IS NOT NULL AND Amount IS NOT NULL
+"""
+
+CLEAN_LENIENT_SQL = _LENIENT_ROWS_SQL
+
+TOP_CUSTOMERS_LENIENT_SQL = f"""
+SELECT Customer_Name, CAST(sum(Amount) AS DECIMAL(28,2)) AS Amount FROM ({_LENIENT_ROWS_SQL})
+GROUP BY 1 ORDER BY Amount DESC, Customer_Name ASC LIMIT 10
+"""
+
+MONTHLY_SALES_LENIENT_SQL = f"""
+SELECT strftime(Order_Date, '%Y-%m') AS Order_Month, CAST(sum(Amount) AS DECIMAL(28,2)) AS Amount
+FROM ({_LENIENT_ROWS_SQL}) GROUP BY 1
+"""
+
+SPEND_TIERS_SQL = f"""
+WITH r AS ({_STRICT_ROWS_SQL}),
+b AS (SELECT count(*) FILTER (WHERE Amount > 2000) AS hi,
+             count(*) FILTER (WHERE Amount > 500 AND Amount <= 2000) AS mid,
+             count(*) FILTER (WHERE Amount <= 500) AS lo, count(*) AS n FROM r),
+t AS (SELECT 'High' AS tier, hi AS k, n FROM b UNION ALL SELECT 'Mid', mid, n FROM b
+      UNION ALL SELECT 'Low', lo, n FROM b)
+SELECT tier, CAST(k AS BIGINT) AS n,
+       CAST(CASE WHEN n > 0 THEN ((2 * 1000 * k + n) // (2 * n)) / 10 END AS DECIMAL(10,1)) AS percent
+FROM t
+"""

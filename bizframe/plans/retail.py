@@ -511,3 +511,31 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serial_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serial_ids(load_shop(spark, data_dir))
+
+CATEGORY_REVENUE_AS_WRITTEN_SQL = """
+SELECT p.category, CAST(sum(i.quantity * p.unit_price - i.discount * 0.01) AS DECIMAL(38,6)) AS total_revenue
+FROM shop_order_items i JOIN shop_products p ON i.product_id = p.product_id GROUP BY p.category
+"""
+
+MONTHLY_REVENUE_AS_WRITTEN_SQL = f"""
+WITH l AS ({_LINES})
+SELECT strftime(make_date(2000, month(o.order_date), 1), '%B') AS month_name,
+       CAST(coalesce(sum(l.revenue), 0) AS DECIMAL(38,6)) AS total_revenue
+FROM l JOIN shop_orders o ON l.order_id = o.order_id
+WHERE o.order_date >= DATE '2025-01-01' AND o.order_date < DATE '2026-01-01'
+GROUP BY month(o.order_date) ORDER BY month(o.order_date)
+"""
+
+CUSTOMER_SPEND_TIERS_SQL = f"""
+WITH l AS ({_LINES}),
+s AS (SELECT o.customer_id, sum(l.revenue) AS spend FROM l JOIN shop_orders o ON l.order_id = o.order_id
+      WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id HAVING sum(l.revenue) IS NOT NULL),
+b AS (SELECT count(*) FILTER (WHERE spend <= 500) AS lo,
+             count(*) FILTER (WHERE spend > 500 AND spend <= 2000) AS mid,
+             count(*) FILTER (WHERE spend > 2000) AS hi, count(*) AS n FROM s),
+t AS (SELECT 'Low' AS tier, lo AS k, n FROM b UNION ALL SELECT 'Mid', mid, n FROM b
+      UNION ALL SELECT 'High', hi, n FROM b)
+SELECT tier, CAST(k AS BIGINT) AS n,
+       CAST(CASE WHEN n > 0 THEN ((2 * 1000 * k + n) // (2 * n)) / 10 END AS DECIMAL(10,1)) AS percent
+FROM t
+"""

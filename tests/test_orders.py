@@ -108,3 +108,19 @@ def test_category_and_month_totals_agree_on_generated_data(spark, sf_small):
     a = sum(r.Amount for r in orders.category_spend(clean).collect())
     b = sum(r.Amount for r in orders.monthly_sales(clean).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [("clean_strict", orders.CLEAN_STRICT_SQL),
+                                      ("category_spend", orders.CATEGORY_SPEND_SQL),
+                                      ("top_customers", orders.TOP_CUSTOMERS_SQL),
+                                      ("spend_tiers", orders.SPEND_TIERS_SQL),
+                                      ("clean_lenient", orders.CLEAN_LENIENT_SQL),
+                                      ("top_customers_lenient", orders.TOP_CUSTOMERS_LENIENT_SQL),
+                                      ("monthly_sales_lenient", orders.MONTHLY_SALES_LENIENT_SQL)])
+def test_order_reports_match_duckdb_statements(spark, data_root, folder, name, sql):
+    from conftest import duckdb_rows, rows_of
+
+    data_dir = f"{data_root}/{folder}"
+    job = getattr(orders, f"{name}_job")
+    assert rows_of(job(spark, data_dir)) == duckdb_rows(data_dir, sql)

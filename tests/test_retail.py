@@ -148,6 +148,9 @@ DUCKDB_SQL = {
     "monthly_revenue": retail.MONTHLY_REVENUE_SQL,
     "average_order_value": retail.AVERAGE_ORDER_VALUE_SQL,
     "completed_product_value": retail.COMPLETED_PRODUCT_VALUE_SQL,
+    "category_revenue_as_written": retail.CATEGORY_REVENUE_AS_WRITTEN_SQL,
+    "monthly_revenue_as_written": retail.MONTHLY_REVENUE_AS_WRITTEN_SQL,
+    "customer_spend_tiers": retail.CUSTOMER_SPEND_TIERS_SQL,
 }
 
 
