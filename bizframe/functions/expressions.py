@@ -291,3 +291,12 @@ def approx_distinct(c: ColumnOrName, lg_k: int = 16) -> Column:
     sketches merge across tasks, so a hot group never needs one task.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_k)).cast("double")
+
+
+def to_datetime(c: ColumnOrName, formats: Iterable[str] = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")) -> Column:
+    """Lenient parse over an ordered list of layouts: the first layout that
+    reads the trimmed text wins; text no layout reads is null.  Layouts are
+    Spark datetime patterns; the result is timestamp_ntz."""
+    t = F.trim(col(c))
+    parsed = [F.try_to_timestamp(t, F.lit(f)) for f in formats]
+    return F.coalesce(*parsed).cast("timestamp_ntz")

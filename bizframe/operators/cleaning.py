@@ -94,3 +94,14 @@ def clean_text(c: Column, strip: bool = True, underscores: bool = False,
     if underscores:
         out = F.replace(out, F.lit(" "), F.lit("_"))
     return title_case(out) if title else out
+
+
+def split_explode(df: DataFrame, column: str, out: str, sep: str = ",", trim: bool = True) -> DataFrame:
+    """One row per piece of ``column`` split at every ``sep`` (a literal
+    separator); empty pieces are kept as empty text.  With ``trim`` the
+    pieces lose surrounding whitespace.  A null ``column`` gives one row
+    with a null piece."""
+    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+    piece = F.explode_outer(F.split(F.col(column), pattern, -1))
+    exploded = df.select("*", piece.alias(out))
+    return exploded.withColumn(out, strip_text(F.col(out))) if trim else exploded

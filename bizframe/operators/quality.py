@@ -114,3 +114,16 @@ def any_of(conds: Sequence[Column]) -> Column:
     if not conds:
         return F.lit(False)
     return reduce(lambda a, b: a | b, conds)
+
+
+def audit_domains(df: DataFrame, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """Count violating rows per declared rule in one pass.
+
+    ``rules`` holds ``(column_name, rule, condition)`` where the condition
+    is true on a violating row.  Returns (column_name, rule, bad_rows) for
+    rules with at least one violation.
+    """
+    counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+    stack = ", ".join(f"'{_quote(c)}', '{_quote(r)}', r{i}" for i, (c, r, _) in enumerate(rules))
+    out = counts.selectExpr(f"stack({len(rules)}, {stack}) as (column_name, rule, bad_rows)")
+    return out.where(F.col("bad_rows") > 0).select("column_name", "rule", F.col("bad_rows").cast("bigint"))

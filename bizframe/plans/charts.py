@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizframe.functions.expressions import (approx_distinct, month_bucket, parse_iso_datetime, safe_percent,
-                                            strip_text, to_boolean, to_whole_number)
+                                            to_boolean, to_whole_number)
 from bizframe.operators.analytics import first_n, mean_desc_then, top_k, top_k_per_group
-from bizframe.operators.cleaning import normalize_headers, rename_columns
+from bizframe.operators.cleaning import normalize_headers, rename_columns, split_explode
 from bizframe.operators.quality import null_profile
 from bizframe.session import job_folder
 from bizframe.sources.io import read_table, union_all, write_table
@@ -152,9 +152,7 @@ def top_songs(df: DataFrame, k: int = 10) -> DataFrame:
 def artist_rows(df: DataFrame, trim: bool = True) -> DataFrame:
     """One row per credited artist: artists split at every comma, pieces
     stripped of surrounding whitespace (or kept exactly with ``trim=False``)."""
-    piece = F.explode(F.split(F.col("artists"), ",", -1))
-    out = df.select(*CLEAN_COLUMNS, piece.alias("artist"))
-    return out.withColumn("artist", strip_text("artist")) if trim else out
+    return split_explode(df.select(*CLEAN_COLUMNS), "artists", "artist", ",", trim)
 
 
 def top_artists(df: DataFrame, k: int = 10, trim: bool = True) -> DataFrame:

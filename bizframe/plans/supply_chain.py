@@ -28,7 +28,7 @@ from bizframe.functions.expressions import (approx_distinct, empty_to_null, exac
                                             month_bucket, parse_mdy_datetime, safe_percent)
 from bizframe.operators.analytics import group_collated, rank_desc_within
 from bizframe.operators.keys import pick_per_key, smallest_row_per_key, upsert
-from bizframe.operators.quality import audit_foreign_key, audit_primary_key, too_long
+from bizframe.operators.quality import audit_domains, audit_foreign_key, audit_primary_key, too_long
 from bizframe.session import job_folder
 from bizframe.sources.io import read_csv_typed, read_table, union_all, write_table
 
@@ -287,11 +287,7 @@ def domain_rules(raw: DataFrame) -> list[tuple[str, str, F.Column]]:
 def domain_audit(raw: DataFrame) -> DataFrame:
     """Violating rows per (column, rule), rules with none left out.  One
     aggregate of conditional counts, then an unpivot."""
-    rules = domain_rules(raw)
-    counts = raw.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
-    stack = ", ".join(f"'{c}', '{r}', r{i}" for i, (c, r, _) in enumerate(rules))
-    out = counts.selectExpr(f"stack({len(rules)}, {stack}) as (column_name, rule, bad_rows)")
-    return out.where(F.col("bad_rows") > 0).select("column_name", "rule", F.col("bad_rows").cast("bigint"))
+    return audit_domains(raw, domain_rules(raw))
 
 
 # ---------------------------------------------------------------- load and reports

@@ -104,3 +104,20 @@ def test_canonicalize_labels(spark):
 def test_safe_percent(spark, num, den, expected):
     df = spark.createDataFrame([(num, den)], "a long, b long")
     assert df.select(X.safe_percent("a", "b")).first()[0] == expected
+
+
+def test_to_datetime_tries_layouts_in_order(spark):
+    got = apply(spark, lambda c: X.to_datetime(c, ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy"]),
+                ["2024-01-05 10:00:00", " 2024-01-06 ", "01/07/2024", "7 Jan 2024", None])
+    assert got == [dt.datetime(2024, 1, 5, 10), dt.datetime(2024, 1, 6), dt.datetime(2024, 1, 7), None, None]
+
+
+def test_split_explode_keeps_empty_pieces(spark):
+    from bizframe.operators.cleaning import split_explode
+
+    df = spark.createDataFrame([(1, "a, b,,c,"), (2, None), (3, "x|y")], "id int, s string")
+    got = sorted((r.id, r.p) for r in split_explode(df, "s", "p").collect() if r.id != 2)
+    assert got == [(1, ""), (1, ""), (1, "a"), (1, "b"), (1, "c"), (3, "x|y")]
+    assert [r.p for r in split_explode(df, "s", "p").where("id = 2").collect()] == [None]
+    piped = sorted(r.p for r in split_explode(df.where("id = 3"), "s", "p", sep="|").collect())
+    assert piped == ["x", "y"]
