@@ -32,5 +32,5 @@ def test_per_country_top_k_uses_window_group_limit(spark, sf_tiny):
 
 
 def test_year_filter_reaches_the_scan(spark, sf_tiny):
-    text = plan_text(retail.category_share_job(spark, sf_tiny))
+    text = plan_text(retail.monthly_revenue_job(spark, sf_tiny))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in text
