@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizframe.plans import supply_chain
-from bizframe.session import run_folder
+from bizframe.session import job_folder
 
 CATEGORICAL = ["shipping_mode", "market", "order_region"]
 
@@ -83,4 +83,4 @@ def holdout_accuracy(scored: DataFrame, orders_df: DataFrame) -> DataFrame:
 
 
 def late_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_risk_model(supply_chain.orders_job(spark, data_dir), run_folder(spark, "late_risk_features"))
+    return late_risk_model(supply_chain.orders_job(spark, data_dir), job_folder(spark, "late_risk_features", data_dir))

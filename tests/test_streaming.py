@@ -80,3 +80,18 @@ def test_order_items_stream_resumes_without_repeats(spark, odd_dir, scratch):
     assert rows_of(got) == rows_of(supply_chain.order_items_job(spark, odd_dir))
     stored = spark.read.parquet(f"{scratch}/sink")
     assert stored.count() == stored.distinct().count()
+
+
+def test_monthly_sales_stream_restart_neither_loses_nor_repeats(spark, sf_tiny, scratch):
+    df = spark.read.parquet(f"{sf_tiny}/order_extract.parquet")
+    indexed = df.select("*", F.col("_metadata.row_index").alias("_row"))
+    half = df.count() // 2
+    indexed.where(F.col("_row") < half).drop("_row").coalesce(1).write.parquet(f"{scratch}/landing/chunk-0")
+    run(spark, jobs.monthly_sales_stream, f"{scratch}/landing", df.schema, scratch)
+    partial = rows_of(jobs.monthly_sales_result(spark, f"{scratch}/sink"))
+    # a rerun with nothing new changes nothing
+    run(spark, jobs.monthly_sales_stream, f"{scratch}/landing", df.schema, scratch)
+    assert rows_of(jobs.monthly_sales_result(spark, f"{scratch}/sink")) == partial
+    indexed.where(F.col("_row") >= half).drop("_row").coalesce(1).write.parquet(f"{scratch}/landing/chunk-1")
+    run(spark, jobs.monthly_sales_stream, f"{scratch}/landing", df.schema, scratch)
+    assert rows_of(jobs.monthly_sales_result(spark, f"{scratch}/sink")) == rows_of(orders.monthly_sales_job(spark, sf_tiny))
