@@ -71,8 +71,14 @@ def clean_shipment_rows(shipments: DataFrame) -> DataFrame:
 
 
 def clean_shipments(shipments: DataFrame) -> DataFrame:
-    """Distinct cleaned shipment rows (nulls compare equal)."""
-    return clean_shipment_rows(shipments).distinct()
+    """Distinct cleaned shipment rows (nulls compare equal).
+
+    Rows are hash-partitioned by shipment_id before the de-duplication:
+    equal rows share a shipment_id, so the distinct needs no shuffle of its
+    own, and the join with routes on shipment_id reuses the partitioning
+    instead of shuffling the shipments a second time.
+    """
+    return clean_shipment_rows(shipments).repartition("shipment_id").distinct()
 
 
 def clean_routes(routes: DataFrame) -> DataFrame:
