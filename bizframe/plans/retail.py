@@ -223,6 +223,33 @@ def customer_spend_tiers(t: Shop, edges: tuple[int, int] = (500, 2000)) -> DataF
     return band_counts(spend, "spend", [("Low", s <= lo), ("Mid", (s > lo) & (s <= hi)), ("High", s > hi)])
 
 
+def customer_cohorts(t: Shop) -> DataFrame:
+    """Retention by first-order month: for each cohort (the calendar month
+    of a customer's first dated order) and each month offset since then,
+    the customers who ordered and the revenue of their joined lines.
+
+    First months are one grouped minimum per customer; orders then join
+    their customer's first month (a sort-merge join whose hot customers
+    adaptive execution splits) and lines join orders as in every shop
+    analysis.  All statuses count; orders without a customer or date are
+    left out.
+    """
+    dated = (t.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+             .select("order_id", "customer_id", F.trunc("order_date", "month").alias("month")))
+    first = dated.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    tagged = dated.join(first, "customer_id").withColumn(
+        "months_since_first", F.months_between("month", "cohort").cast("int"))
+    active = tagged.groupBy("cohort", "months_since_first").agg(
+        F.count_distinct("customer_id").alias("customers"))
+    revenue = (lines_with_orders(t, tagged.select("order_id", "cohort", "months_since_first"))
+               .groupBy("cohort", "months_since_first").agg(F.sum("revenue").alias("revenue")))
+    out = active.join(revenue, ["cohort", "months_since_first"], "left")
+    return (out.select(F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since_first",
+                       F.col("customers").cast("bigint"),
+                       F.coalesce("revenue", F.lit(Decimal(0))).cast("decimal(38,6)").alias("revenue"))
+            .orderBy("cohort_month", "months_since_first"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -509,6 +536,10 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(load_shop(spark, data_dir), spark, job_folder(spark, "retail_report", data_dir))
 
 
+def customer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_cohorts(load_shop(spark, data_dir))
+
+
 def serial_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serial_ids(load_shop(spark, data_dir))
 
@@ -539,3 +570,19 @@ SELECT tier, CAST(k AS BIGINT) AS n,
        CAST(CASE WHEN n > 0 THEN ((2 * 1000 * k + n) // (2 * n)) / 10 END AS DECIMAL(10,1)) AS percent
 FROM t
 """
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH d AS (SELECT order_id, customer_id, date_trunc('month', order_date) AS m FROM shop_orders
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS cohort FROM d GROUP BY customer_id),
+t AS (SELECT d.order_id, d.customer_id, f.cohort,
+             CAST(date_diff('month', f.cohort, d.m) AS INTEGER) AS months_since_first
+      FROM d JOIN f ON d.customer_id = f.customer_id),
+a AS (SELECT cohort, months_since_first, count(DISTINCT customer_id) AS customers FROM t GROUP BY 1, 2),
+l AS ({_LINES}),
+r AS (SELECT t.cohort, t.months_since_first, sum(l.revenue) AS revenue
+      FROM l JOIN t ON l.order_id = t.order_id GROUP BY 1, 2)
+SELECT strftime(a.cohort, '%Y-%m') AS cohort_month, a.months_since_first, a.customers,
+       CAST(coalesce(r.revenue, 0) AS DECIMAL(38,6)) AS revenue
+FROM a LEFT JOIN r ON a.cohort = r.cohort AND a.months_since_first = r.months_since_first
+"""

@@ -151,6 +151,7 @@ DUCKDB_SQL = {
     "category_revenue_as_written": retail.CATEGORY_REVENUE_AS_WRITTEN_SQL,
     "monthly_revenue_as_written": retail.MONTHLY_REVENUE_AS_WRITTEN_SQL,
     "customer_spend_tiers": retail.CUSTOMER_SPEND_TIERS_SQL,
+    "customer_cohorts": retail.CUSTOMER_COHORTS_SQL,
 }
 
 
@@ -198,3 +199,9 @@ def test_load_audit_matches_brute_force_on_odd_tables(spark, odd_dir, scratch):
         long_ = " OR ".join(f"coalesce(length({c}) > {s}, FALSE)" for c, s in sizes[t].items()) or "FALSE"
         tl = con.execute(f"SELECT count(*) FROM {t} WHERE {long_}").fetchone()[0]
         assert got[t] == (n, pk, fk, tl), t
+
+
+def test_customer_cohorts_hand_worked(shop):
+    got = [tuple(r) for r in retail.customer_cohorts(shop).collect()]
+    # customer 1 first orders in January and again in March (offset 2)
+    assert got == [("2025-01", 0, 1, D("2590")), ("2025-01", 2, 1, D("120")), ("2025-02", 0, 3, D("1156"))]
