@@ -59,15 +59,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored results.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the
-    session names none (a local test) does the library create its own
-    folder and register it, so executors never write machine-local paths
-    on a real cluster.
+    It is the folder named by ``spark.checkpoint.dir``.  Only a local
+    session (a test or a laptop run) that names none gets a folder of its
+    own; on a cluster a missing setting is an error, so executors never
+    write machine-local paths.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current is None:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that every executor can reach")
         current = tempfile.mkdtemp(prefix="bizframe-")
         spark.sparkContext.setCheckpointDir(current)
         spark.conf.set("spark.checkpoint.dir", current)
