@@ -192,18 +192,22 @@ def report_strict(raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean strictly and write four headed text outputs under ``out_dir``:
     cleaned rows, category totals, monthly totals and the top five
     customers.  Returns (file_name, row_count) per output; a rerun replaces
-    the outputs."""
+    the outputs.
+
+    The export is cleaned once: the three summaries are computed from the
+    cleaned rows read back from their written file with exact types, not by
+    cleaning the export again for each summary.
+    """
     spark = raw.sparkSession
-    clean = clean_strict(raw)
-    outputs = {
-        "cleaned_orders": clean,
+    paths = {"cleaned_orders": write_csv(clean_strict(raw), f"{out_dir}/cleaned_orders")}
+    clean = read_clean_csv(spark, paths["cleaned_orders"])
+    summaries = {
         "total_spending_per_category": category_spend(clean),
         "monthly_sales_trend": monthly_sales(clean),
         "top_5_customers": top_customers(clean, 5),
     }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = write_csv(df, f"{out_dir}/{name}", single_file=name != "cleaned_orders")
+    for name, df in summaries.items():
+        paths[name] = write_csv(df, f"{out_dir}/{name}", single_file=True)
     return _csv_row_counts(spark, paths)
 
 

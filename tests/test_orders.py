@@ -124,3 +124,11 @@ def test_order_reports_match_duckdb_statements(spark, data_root, folder, name, s
     data_dir = f"{data_root}/{folder}"
     job = getattr(orders, f"{name}_job")
     assert rows_of(job(spark, data_dir)) == duckdb_rows(data_dir, sql)
+
+
+def test_strict_report_summaries_equal_direct_results(spark, sf_tiny, scratch):
+    raw = orders.read_order_extract(spark, sf_tiny)
+    orders.report_strict(raw, f"{scratch}/r").collect()
+    back = spark.read.option("header", True).csv(f"{scratch}/r/total_spending_per_category")
+    direct = orders.category_spend(orders.clean_strict(raw))
+    assert sorted((r[0], str(r[1])) for r in back.collect()) == sorted((r[0], str(r[1])) for r in direct.collect())
