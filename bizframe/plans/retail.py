@@ -61,9 +61,14 @@ def lines_with_products(t: Shop) -> DataFrame:
 
 
 def lines_with_orders(t: Shop, orders: DataFrame | None = None) -> DataFrame:
-    """Order lines joined to their product and order; lines without both drop out."""
+    """Order lines joined to their order and product; lines without both drop
+    out.  The order join comes first: when the orders are filtered (one
+    year, completed only) it removes most lines before the product join."""
     orders = orders if orders is not None else t.orders
-    return lines_with_products(t).join(orders, "order_id")
+    items = t.items.select("order_id", "product_id", "quantity", "discount").join(orders, "order_id")
+    products = t.products.select("product_id", "product_name", "category", "unit_price")
+    return (items.join(products, "product_id")
+            .withColumn("revenue", net_revenue("quantity", "unit_price", "discount")))
 
 
 # ---------------------------------------------------------------- analyses
