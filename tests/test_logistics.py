@@ -103,3 +103,22 @@ def test_reports_match_duckdb_statements(spark, data_root, folder, name, sql):
     data_dir = f"{data_root}/{folder}"
     job = getattr(logistics, f"{name}_job")
     assert rows_of(job(spark, data_dir)) == duckdb_rows(data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_orphan_audit_matches_brute_force(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    sql = """
+    WITH f AS (
+      SELECT s.shipment_id,
+             NOT EXISTS (SELECT 1 FROM routes r WHERE r.shipment_id = s.shipment_id) AS no_route,
+             NOT bool_or(s.warehouse_id IN (SELECT warehouse_id FROM warehouses WHERE warehouse_id IS NOT NULL)
+                         AND s.warehouse_id IS NOT NULL) AS no_warehouse,
+             NOT bool_or(s.driver_id IN (SELECT driver_id FROM drivers WHERE driver_id IS NOT NULL)
+                         AND s.driver_id IS NOT NULL) AS no_driver,
+             NOT bool_or(s.vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL)
+                         AND s.vehicle_id IS NOT NULL) AS no_vehicle
+      FROM shipments s GROUP BY s.shipment_id)
+    SELECT * FROM f WHERE no_route OR no_warehouse OR no_driver OR no_vehicle
+    """
+    assert rows_of(logistics.orphan_audit_job(spark, data_dir)) == duckdb_rows(data_dir, sql)

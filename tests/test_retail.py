@@ -205,3 +205,30 @@ def test_customer_cohorts_hand_worked(shop):
     got = [tuple(r) for r in retail.customer_cohorts(shop).collect()]
     # customer 1 first orders in January and again in March (offset 2)
     assert got == [("2025-01", 0, 1, D("2590")), ("2025-01", 2, 1, D("120")), ("2025-02", 0, 3, D("1156"))]
+
+
+def test_orphan_rows_match_brute_force(spark, odd_dir):
+    from conftest import duckdb_rows
+
+    sql = """
+    SELECT 'shop_orders', order_id, 'customer_id', customer_id FROM shop_orders
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+    UNION ALL
+    SELECT 'shop_order_items', order_item_id, 'order_id', order_id FROM shop_order_items
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+    UNION ALL
+    SELECT 'shop_order_items', order_item_id, 'product_id', product_id FROM shop_order_items
+    WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)
+    """
+    assert rows_of(retail.orphan_rows_job(spark, odd_dir)) == duckdb_rows(odd_dir, sql)
+
+
+def test_report_tables_equal_the_analyses(spark, sf_tiny, scratch):
+    t = retail.load_shop(spark, sf_tiny)
+    counts = {r.query_name: r.row_count for r in retail.report(t, spark, f"{scratch}/rep").collect()}
+    assert len(counts) == 11
+    stored = rows_of(spark.read.parquet(f"{scratch}/rep/retail_product_rank"))
+    assert stored == rows_of(retail.product_rank(t))
+    assert counts["retail_monthly_revenue"] == 12
+    again = {r.query_name: r.row_count for r in retail.report(t, spark, f"{scratch}/rep").collect()}
+    assert again == counts
