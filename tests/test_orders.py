@@ -132,3 +132,33 @@ def test_strict_report_summaries_equal_direct_results(spark, sf_tiny, scratch):
     back = spark.read.option("header", True).csv(f"{scratch}/r/total_spending_per_category")
     direct = orders.category_spend(orders.clean_strict(raw))
     assert sorted((r[0], str(r[1])) for r in back.collect()) == sorted((r[0], str(r[1])) for r in direct.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_totals_and_largest_match_duckdb(spark, data_root, folder):
+    from conftest import duckdb_rows, rows_of
+
+    data_dir = f"{data_root}/{folder}"
+    totals_sql = f"""
+    WITH r AS ({orders.CLEAN_LENIENT_SQL})
+    SELECT r.*, CAST(sum(Amount) OVER (PARTITION BY Customer_Name) AS DECIMAL(28,2)) AS Total_Spend FROM r
+    """
+    assert rows_of(orders.customer_totals_job(spark, data_dir)) == duckdb_rows(data_dir, totals_sql)
+    largest_sql = f"""
+    SELECT * FROM ({orders.CLEAN_LENIENT_SQL})
+    ORDER BY Amount DESC, Customer_Name ASC NULLS FIRST, Order_Id ASC NULLS FIRST, Order_Date ASC NULLS FIRST,
+             Product_Category ASC NULLS FIRST LIMIT 10
+    """
+    got = [tuple(r) for r in orders.largest_job(spark, data_dir).collect()]
+    import duckdb
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW order_extract AS SELECT * FROM '{data_dir}/order_extract.parquet'")
+    assert got == [tuple(r) for r in con.execute(largest_sql).fetchall()]
+    tiers_sql = f"""
+    WITH t AS (SELECT Customer_Name, sum(Amount) AS s FROM ({orders.CLEAN_STRICT_SQL}) GROUP BY 1),
+    b AS (SELECT count(*) FILTER (WHERE s > 2000) AS hi, count(*) FILTER (WHERE s > 500 AND s <= 2000) AS mid,
+                 count(*) FILTER (WHERE s <= 500) AS lo, count(*) AS n FROM t)
+    SELECT 'High', hi FROM b UNION ALL SELECT 'Mid', mid FROM b UNION ALL SELECT 'Low', lo FROM b
+    """
+    got_tiers = {(r.tier, r.n) for r in orders.spend_tiers_per_customer_job(spark, data_dir).collect()}
+    assert got_tiers == set(duckdb_rows(data_dir, tiers_sql))
