@@ -252,3 +252,44 @@ def test_kpis_match_duckdb_statements(spark, sf_small, name, sql):
 
     job = getattr(sc, f"{name}_job")
     assert rows_of(job(spark, sf_small)) == duckdb_rows(sf_small, sql)
+
+
+def test_rank_segment_and_audits_match_duckdb(spark, sf_small):
+    from conftest import duckdb_rows, rows_of
+
+    items = """SELECT order_item_id, arg_min({'order_id': order_id, 'pid': order_item_cardprod_id,
+                                             'total': order_item_total}, (order_id IS NULL, order_id)) AS v
+               FROM supply_raw WHERE order_item_id IS NOT NULL GROUP BY order_item_id"""
+    products = """SELECT product_card_id, arg_max({'cat': nullif(category_name, ''), 'name': nullif(product_name, '')},
+                                                 (order_item_id IS NOT NULL, order_item_id)) AS v
+                  FROM supply_raw WHERE product_card_id IS NOT NULL GROUP BY product_card_id"""
+    rank_sql = f"""
+    WITH i AS ({items}), p AS ({products}),
+    r AS (SELECT i.v.pid AS pid, sum(i.v.total) AS revenue FROM i GROUP BY 1)
+    SELECT p.v.cat, p.product_card_id, p.v.name, CAST(r.revenue AS DECIMAL(28,4)),
+           CAST(rank() OVER (PARTITION BY p.v.cat ORDER BY r.revenue DESC NULLS LAST) AS INTEGER)
+    FROM r JOIN p ON r.pid = p.product_card_id
+    """
+    assert rows_of(sc.product_rank_in_category_job(spark, sf_small)) == duckdb_rows(sf_small, rank_sql)
+    customers = """SELECT customer_id, arg_min(nullif(customer_segment, ''), (order_item_id IS NULL, order_item_id)) AS seg
+                   FROM supply_raw WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+    orders = """SELECT order_id, arg_min(order_customer_id, (order_item_id IS NULL, order_item_id)) AS cid
+                FROM supply_raw WHERE order_id IS NOT NULL GROUP BY order_id"""
+    seg_sql = f"""
+    WITH i AS ({items}), o AS ({orders}), c AS ({customers}),
+    j AS (SELECT c.seg, c.customer_id, o.order_id, i.v.total AS total
+          FROM i JOIN o ON i.v.order_id = o.order_id JOIN c ON o.cid = c.customer_id)
+    SELECT seg, count(DISTINCT customer_id), count(DISTINCT order_id), CAST(round(sum(total), 2) AS DECIMAL(28,2)),
+           CAST(round(sum(total) / count(DISTINCT customer_id), 2) AS DECIMAL(28,2))
+    FROM j GROUP BY seg
+    """
+    assert rows_of(sc.customer_segment_spend_job(spark, sf_small)) == duckdb_rows(sf_small, seg_sql)
+    key_sql = """
+    SELECT 'products', product_card_id, count(DISTINCT {'a': nullif(product_name, ''), 'b': product_category_id,
+           'c': category_id, 'd': nullif(category_name, ''), 'e': product_price, 'f': product_status})
+    FROM supply_raw WHERE product_card_id IS NOT NULL GROUP BY 2 HAVING count(DISTINCT {'a': nullif(product_name, ''),
+           'b': product_category_id, 'c': category_id, 'd': nullif(category_name, ''), 'e': product_price,
+           'f': product_status}) >= 2
+    """
+    got = {tuple(r) for r in sc.key_audit_job(spark, sf_small).where("table_name = 'products'").collect()}
+    assert got == set(duckdb_rows(sf_small, key_sql))
