@@ -379,6 +379,15 @@ def batch_order_key(raw: DataFrame) -> F.Column:
     return F.coalesce((F.year(ts) * 100 + F.month(ts)), F.lit(999999))
 
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table's write completed (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except Exception:
+        return False
+
+
 def replay_monthly_upserts(raw: DataFrame, out_dir: str) -> DataFrame:
     """Replay the extract as monthly product batches, storing one table
     version per batch under ``out_dir/v=<yyyyMM>``.
@@ -387,35 +396,30 @@ def replay_monthly_upserts(raw: DataFrame, out_dir: str) -> DataFrame:
     each month is one grouped aggregate, stored under ``out_dir/_batches``.
     Each version is then the previous stored version upserted with one
     month of those rows, read back from storage so the lineage stays one
-    step long.  A progress table records finished batches; a rerun resumes
-    after the last recorded batch (a version written but not recorded is
-    simply rewritten).  Only the list of distinct months, a bounded set,
-    reaches the driver.
+    step long.  A version counts as finished once its write has committed
+    (the success marker Spark writes last); a rerun skips finished versions
+    and resumes with the first unfinished one, which it rewrites.  Only the
+    list of distinct months, a bounded set, reaches the driver.
     """
     spark = raw.sparkSession
-    staged = stage(raw)
     batches_path = f"{out_dir}/_batches"
-    progress_path = f"{out_dir}/_progress"
-    try:
-        done = {r[0] for r in spark.read.parquet(progress_path).select("batch").collect()}
-    except Exception:
-        done = set()
-    if not done:
+    if not _finished(spark, batches_path):
+        staged = stage(raw)
         keyed = product_rows(staged.withColumn("_batch", batch_order_key(staged)), ("_batch",))
         per_batch = pick_per_key(keyed, ["_batch", "product_card_id"], F.col("order_item_id"),
                                  PRODUCT_COLUMNS, highest=True)
         write_table(per_batch, batches_path)
     per_batch = spark.read.parquet(batches_path)
     batches = [r[0] for r in per_batch.select("_batch").distinct().orderBy("_batch").collect()]
-    current = per_batch.drop("_batch").limit(0)
-    for b in batches:
+    done = 0
+    while done < len(batches) and _finished(spark, f"{out_dir}/v={batches[done]}"):
+        done += 1
+    current = (spark.read.parquet(f"{out_dir}/v={batches[done - 1]}") if done
+               else per_batch.drop("_batch").limit(0))
+    for b in batches[done:]:
         path = f"{out_dir}/v={b}"
-        if b in done:
-            current = spark.read.parquet(path)
-            continue
         merged = upsert(current, per_batch.where(F.col("_batch") == b).drop("_batch"), ["product_card_id"])
         write_table(merged, path)
-        spark.createDataFrame([(int(b),)], "batch bigint").write.mode("append").parquet(progress_path)
         current = spark.read.parquet(path)
     return current
 

@@ -59,23 +59,23 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored results.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only a local
-    session (a test or a laptop run) that names none gets a folder of its
-    own; on a cluster a missing setting is an error, so executors never
-    write machine-local paths.
+    It is the folder named by ``spark.checkpoint.dir`` (the setting itself,
+    not the per-application subfolder Spark creates under it, so reruns in
+    new sessions find earlier results).  Only a local session (a test or a
+    laptop run) that names none gets a folder of its own; on a cluster a
+    missing setting is an error, so executors never write machine-local
+    paths.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current is None:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a folder that every executor can reach")
-        current = tempfile.mkdtemp(prefix="bizframe-")
-        spark.sparkContext.setCheckpointDir(current)
-        spark.conf.set("spark.checkpoint.dir", current)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+        root = tempfile.mkdtemp(prefix="bizframe-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
