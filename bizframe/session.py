@@ -66,15 +66,20 @@ def shared_dir(spark: SparkSession) -> str:
     missing setting is an error, so executors never write machine-local
     paths.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Spark Connect) session: the setting is all there is
+    if not root and context is not None:
+        root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="bizframe-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
