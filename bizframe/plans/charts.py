@@ -242,63 +242,71 @@ def report(raw: DataFrame, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned chart rows as a lazy plan over the raw table."""
     return clean(read_chart_entries(spark, data_dir))
 
 
+def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export and store the cleaned table (replacing an earlier
+    run's); returns the stored table."""
+    path = write_table(cleaned(spark, data_dir), job_folder(spark, "charts_clean", data_dir))
+    return spark.read.parquet(path)
+
+
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile(clean_job(spark, data_dir))
+    return profile(cleaned(spark, data_dir))
 
 
 def countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return countries(clean_job(spark, data_dir))
+    return countries(cleaned(spark, data_dir))
 
 
 def top_songs_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_songs_by_country(clean_job(spark, data_dir))
+    return top_songs_by_country(cleaned(spark, data_dir))
 
 
 def top_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_songs(clean_job(spark, data_dir))
+    return top_songs(cleaned(spark, data_dir))
 
 
 def artist_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return artist_rows(clean_job(spark, data_dir))
+    return artist_rows(cleaned(spark, data_dir))
 
 
 def top_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_artists(clean_job(spark, data_dir))
+    return top_artists(cleaned(spark, data_dir))
 
 
 def top_artists_untrimmed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_artists(clean_job(spark, data_dir), trim=False)
+    return top_artists(cleaned(spark, data_dir), trim=False)
 
 
 def distinct_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_artists(clean_job(spark, data_dir))
+    return distinct_artists(cleaned(spark, data_dir))
 
 
 def artist_top_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top songs per default country of the artist with the most chart rows."""
-    df = clean_job(spark, data_dir)
+    df = cleaned(spark, data_dir)
     artist = most_charted_artist(df) or ""
     return artist_top_songs(df, artist)
 
 
 def top_artists_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_artists_by_country(clean_job(spark, data_dir))
+    return top_artists_by_country(cleaned(spark, data_dir))
 
 
 def song_days_on_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return song_days_on_chart(clean_job(spark, data_dir))
+    return song_days_on_chart(cleaned(spark, data_dir))
 
 
 def approx_distinct_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_songs(clean_job(spark, data_dir))
+    return approx_distinct_songs(cleaned(spark, data_dir))
 
 
 def explicit_share_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explicit_share_by_country(clean_job(spark, data_dir))
+    return explicit_share_by_country(cleaned(spark, data_dir))
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -530,7 +530,10 @@ def serial_ids(t: Shop, start: int = 1) -> DataFrame:
 
 
 def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphan_rows(load_shop(spark, data_dir))
+    """Store the offending rows as a quarantine table (replacing an earlier
+    run's) and return it."""
+    path = write_table(orphan_rows(load_shop(spark, data_dir)), job_folder(spark, "shop_orphan_rows", data_dir))
+    return spark.read.parquet(path)
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:

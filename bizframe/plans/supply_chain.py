@@ -521,9 +521,12 @@ def stage_from_csv(spark: SparkSession, path: str, stage_path: str,
     quotes, line breaks inside fields allowed, ``\\N`` for null.  Returns
     ``(rows, malformed)``; lines whose field count or values do not fit are
     reported in ``malformed`` and not loaded.  The parsed lines are stored
-    once at ``stage_path``, the staging table."""
-    return read_csv_typed(spark, path, staging_schema(), encoding=encoding, null_token="\\N",
-                          stage_path=stage_path)
+    once at ``stage_path``, the staging table, and the malformed lines as a
+    report table beside it (``<stage_path>_malformed``)."""
+    rows, malformed = read_csv_typed(spark, path, staging_schema(), encoding=encoding, null_token="\\N",
+                                     stage_path=stage_path)
+    report = write_table(malformed, f"{stage_path}_malformed")
+    return rows, spark.read.parquet(report)
 
 
 # ---------------------------------------------------------------- DuckDB statements

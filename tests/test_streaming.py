@@ -42,7 +42,7 @@ def test_monthly_sales_stream_equals_batch(spark, data_root, scratch, folder):
 def test_song_popularity_stream_equals_batch(spark, odd_dir, scratch):
     df = land(spark, odd_dir, "chart_entries", f"{scratch}/landing")
     run(spark, jobs.song_popularity_stream, f"{scratch}/landing", df.schema, scratch)
-    clean = charts.clean_job(spark, odd_dir)
+    clean = charts.cleaned(spark, odd_dir)
     expected = clean.groupBy("spotify_id").agg(F.count(F.lit(1)).cast("bigint"),
                                                F.avg("song_popularity").cast("double"))
     assert rows_of(jobs.song_popularity_result(spark, f"{scratch}/sink")) == rows_of(expected)
@@ -53,7 +53,7 @@ def test_weekly_stream_counts_late_rows_in_their_week(spark, sf_tiny, scratch):
     # before it, so the watermark keeps every row.
     df = land(spark, sf_tiny, "chart_entries", f"{scratch}/landing", files=4)
     run(spark, jobs.weekly_song_rows_stream, f"{scratch}/landing", df.schema, scratch)
-    clean = charts.clean_job(spark, sf_tiny)
+    clean = charts.cleaned(spark, sf_tiny)
     week = F.date_trunc("week", F.col("snapshot_date_fromAPI")).cast("timestamp_ntz")
     weekly = (clean.where(F.col("snapshot_date_fromAPI").isNotNull())
               .groupBy(week.alias("week_start"), "spotify_id")
