@@ -122,3 +122,25 @@ def test_orphan_audit_matches_brute_force(spark, data_root, folder):
     SELECT * FROM f WHERE no_route OR no_warehouse OR no_driver OR no_vehicle
     """
     assert rows_of(logistics.orphan_audit_job(spark, data_dir)) == duckdb_rows(data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_full_detail_matches_duckdb(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    sql = f"""
+    SELECT s.shipment_id, w.warehouse_name, w.country, s.driver_id,
+           coalesce(d.first_name, '') || ' ' || coalesce(d.last_name, '') AS driver_name,
+           s.vehicle_id, v.license_plate,
+           CASE WHEN lower(trim(v.vehicle_type)) = 'trcuk' THEN 'Truck'
+                WHEN lower(trim(v.vehicle_type)) = 'lorrie' THEN 'Lorry'
+                WHEN lower(trim(v.vehicle_type)) = 'vann' THEN 'Van' ELSE v.vehicle_type END AS vehicle_type,
+           s.status, s.ship_date, s.expected_delivery, s.actual_delivery, r.distance_km, s.weight, s.shipping_cost,
+           r.expected_duration, r.actual_duration,
+           CASE WHEN r.actual_duration IS NOT NULL AND r.actual_duration > r.expected_duration THEN 1 ELSE 0 END
+    FROM ({logistics.CLEAN_SHIPMENTS_SQL}) s
+    JOIN ({logistics.CLEAN_ROUTES_SQL}) r ON s.shipment_id = r.shipment_id
+    JOIN warehouses w ON s.warehouse_id = w.warehouse_id
+    JOIN vehicles v ON s.vehicle_id = v.vehicle_id
+    JOIN drivers d ON s.driver_id = d.driver_id
+    """
+    assert rows_of(logistics.shipment_detail_job(spark, data_dir)) == duckdb_rows(data_dir, sql)
