@@ -240,6 +240,8 @@ def report(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+# Each ``*_job(spark, data_dir)`` reads the raw tables from ``data_dir`` and
+# returns the analysis of the same name above with its default parameters.
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

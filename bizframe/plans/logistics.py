@@ -229,6 +229,8 @@ def orphan_audit(t: Network) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+# Each ``*_job(spark, data_dir)`` reads the raw tables from ``data_dir`` and
+# returns the analysis of the same name above with its default parameters.
 
 
 def clean_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:

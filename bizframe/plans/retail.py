@@ -256,6 +256,8 @@ def customer_cohorts(t: Shop) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+# Each ``*_job(spark, data_dir)`` reads the raw tables from ``data_dir`` and
+# returns the analysis of the same name above with its default parameters.
 
 
 def completed_product_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
