@@ -2,8 +2,8 @@
 
 These run on aggregated rows wherever possible: a window without a
 partition key (or a partition holding a hot key) puts every row through one
-task, so totals come from a scalar subquery over a materialised aggregate
-(computed once, used as a constant) and per-group top-k uses
+task, so totals come from a scalar subquery over an aggregate stored as a
+table (computed once, used as a constant) and per-group top-k uses
 ``row_number``, which Spark plans as a ``WindowGroupLimit`` on both sides of
 the shuffle.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizframe.functions.expressions import col, safe_percent
-from bizframe.session import shared_dir
+from bizframe.session import run_folder
 
 
 def total_of(df: DataFrame, value: str | Column) -> Column:
@@ -26,12 +26,15 @@ def total_of(df: DataFrame, value: str | Column) -> Column:
     return df.agg(F.sum(col(value))).scalar()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the
-    session's shared checkpoint folder, so later plans that use it twice
-    (for example a row set and its own total) do not recompute its inputs."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute ``df`` once and cut its lineage: it is written as a table in a
+    fresh folder under the shared folder and read back, so later plans that
+    use it twice (for example a row set and its own total) do not recompute
+    its inputs.  (An eager RDD checkpoint would run the plan twice -- once
+    to count, once to save -- unless the data were also cached.)"""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def share_of_total(df: DataFrame, value: str, out: str, scale: int = 2,
@@ -65,7 +68,7 @@ def rank_desc_within(df: DataFrame, by: str, value: str, out: str = "rank",
     1. rows collapse to distinct (group, value) pairs with their counts;
     2. the pairs are range-partitioned on (group, value descending), so a
        large group is spread over several partitions in value order, and
-       stored once (checkpoint) so the partition layout is fixed;
+       stored once as a table so the partition numbers are fixed;
     3. within each partition a running count gives the rows ahead of each
        pair there; per (partition, group) totals -- at most partitions x
        groups-per-partition rows -- give the rows ahead in earlier
