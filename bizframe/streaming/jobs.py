@@ -54,17 +54,24 @@ def read_latest(spark: SparkSession, sink_dir: str, keys: Sequence[str]) -> Data
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to consume everything and stop."""
+    """Wait for a query started with the default trigger to consume
+    everything available and stop; re-raise its failure if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _start(df: DataFrame, checkpoint_dir: str, sink_dir: str, mode: str) -> StreamingQuery:
+# Default trigger: consume everything available now, then stop.  Pass for
+# example ``{"processingTime": "1 minute"}`` to keep a job running.
+RUN_TO_END = {"availableNow": True}
+
+
+def _start(df: DataFrame, checkpoint_dir: str, sink_dir: str, mode: str,
+           trigger: dict | None = None) -> StreamingQuery:
     return (df.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint_dir)
             .foreachBatch(changelog_sink(sink_dir))
-            .trigger(availableNow=True)
+            .trigger(**(trigger or RUN_TO_END))
             .start())
 
 
@@ -74,14 +81,15 @@ def _start(df: DataFrame, checkpoint_dir: str, sink_dir: str, mode: str) -> Stre
 MONTHLY_KEYS = ["Order_Month"]
 
 
-def monthly_sales_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: str) -> StreamingQuery:
+def monthly_sales_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: str,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Strict monthly sales over streamed export rows.  Each row is cleaned
     on its own; the state is one running sum per month, so rows dated long
     before others still land in their own month."""
     clean = orders.clean_strict(stream)
     agg = clean.groupBy(F.date_format("Order_Date", "yyyy-MM").alias("Order_Month")).agg(
         F.sum("Amount").alias("Amount"))
-    return _start(agg, checkpoint_dir, sink_dir, "update")
+    return _start(agg, checkpoint_dir, sink_dir, "update", trigger)
 
 
 def monthly_sales_result(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -92,12 +100,13 @@ def monthly_sales_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- charts
 
 
-def song_popularity_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: str) -> StreamingQuery:
+def song_popularity_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: str,
+                           trigger: dict | None = None) -> StreamingQuery:
     """Per-song chart rows and mean popularity over streamed chart rows."""
     kept = charts.clean(stream)
     agg = kept.groupBy("spotify_id").agg(F.count(F.lit(1)).alias("chart_rows"),
                                          F.avg("song_popularity").alias("song_popularity"))
-    return _start(agg, checkpoint_dir, sink_dir, "update")
+    return _start(agg, checkpoint_dir, sink_dir, "update", trigger)
 
 
 def song_popularity_result(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -111,7 +120,7 @@ WEEK_START_OFFSET = "4 days"
 
 
 def weekly_song_rows_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: str,
-                            lateness: str = "60 days") -> StreamingQuery:
+                            lateness: str = "60 days", trigger: dict | None = None) -> StreamingQuery:
     """Weekly rows and mean popularity per song over event-time weeks.
 
     The watermark trails the newest snapshot date by ``lateness``: rows up
@@ -125,7 +134,7 @@ def weekly_song_rows_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: st
            .agg(F.count(F.lit(1)).alias("chart_rows"), F.avg("song_popularity").alias("song_popularity")))
     out = agg.select(F.col("w.start").cast("timestamp_ntz").alias("week_start"), "spotify_id",
                      "chart_rows", "song_popularity")
-    return _start(out, checkpoint_dir, sink_dir, "update")
+    return _start(out, checkpoint_dir, sink_dir, "update", trigger)
 
 
 def weekly_song_rows_result(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -140,7 +149,7 @@ WAREHOUSE_KEYS = ["country", "warehouse_name"]
 
 
 def warehouse_kpis_stream(stream: DataFrame, network: logistics.Network, checkpoint_dir: str,
-                          sink_dir: str) -> StreamingQuery:
+                          sink_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Warehouse KPIs over streamed shipment records against static routes,
     vehicles, warehouses and drivers.
 
@@ -152,7 +161,7 @@ def warehouse_kpis_stream(stream: DataFrame, network: logistics.Network, checkpo
     clean = logistics.clean_shipment_rows(stream).dropDuplicates()
     detail = logistics.shipment_detail_from(clean, network)
     agg = detail.groupBy(*WAREHOUSE_KEYS).agg(*logistics.kpi_aggregates())
-    return _start(agg, checkpoint_dir, sink_dir, "update")
+    return _start(agg, checkpoint_dir, sink_dir, "update", trigger)
 
 
 def warehouse_kpis_result(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -163,7 +172,8 @@ def warehouse_kpis_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- supply chain
 
 
-def order_items_stream(stream: DataFrame, checkpoint_dir: str, table_dir: str) -> StreamingQuery:
+def order_items_stream(stream: DataFrame, checkpoint_dir: str, table_dir: str,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Append order-item rows to an append-only Parquet table.
 
     Item rows are de-duplicated across the whole stream, so exact repeats in
@@ -174,7 +184,7 @@ def order_items_stream(stream: DataFrame, checkpoint_dir: str, table_dir: str) -
     return (items.writeStream.outputMode("append").format("parquet")
             .option("checkpointLocation", checkpoint_dir)
             .option("path", table_dir)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or RUN_TO_END))
             .start())
 
 
