@@ -293,3 +293,30 @@ def test_rank_segment_and_audits_match_duckdb(spark, sf_small):
     """
     got = {tuple(r) for r in sc.key_audit_job(spark, sf_small).where("table_name = 'products'").collect()}
     assert got == set(duckdb_rows(sf_small, key_sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_domain_audit_matches_duckdb(spark, data_root, folder):
+    import duckdb
+
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW supply_raw AS SELECT * FROM '{data_dir}/supply_raw.parquet'")
+    cols = con.execute("DESCRIBE supply_raw").fetchall()
+    parts = []
+    for name, dtype, *_ in cols:
+        if dtype == "VARCHAR" and name not in sc.UNBOUNDED_TEXT:
+            size = sc.TEXT_SIZES.get(name, 255)
+            parts.append(f"SELECT '{name}', 'too_long', count(*) FILTER (WHERE length({name}) > {size}) FROM supply_raw")
+    for c in sc.DATETIME_COLUMNS:
+        ok = (f"regexp_full_match({c}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}(:\\d{{2}})?') AND "
+              f"try_strptime({c}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) IS NOT NULL")
+        parts.append(f"SELECT '{c}', 'bad_datetime', count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce({ok}, FALSE)) "
+                     f"FROM supply_raw")
+    for c in sc.KEY_COLUMNS:
+        parts.append(f"SELECT '{c}', 'null_key', count(*) FILTER (WHERE {c} IS NULL) FROM supply_raw")
+    for c in sc.NON_NEGATIVE:
+        parts.append(f"SELECT '{c}', 'negative', count(*) FILTER (WHERE {c} < 0) FROM supply_raw")
+    expected = {tuple(r) for r in con.execute(" UNION ALL ".join(parts)).fetchall() if r[2] > 0}
+    got = {tuple(r) for r in sc.domain_audit_job(spark, data_dir).collect()}
+    assert got == expected
