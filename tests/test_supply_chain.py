@@ -320,3 +320,15 @@ def test_domain_audit_matches_duckdb(spark, data_root, folder):
     expected = {tuple(r) for r in con.execute(" UNION ALL ".join(parts)).fetchall() if r[2] > 0}
     got = {tuple(r) for r in sc.domain_audit_job(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_collated_region_revenue_matches_duckdb(spark, sf_small):
+    from conftest import duckdb_rows, rows_of
+
+    sql = f"""
+    WITH o AS ({sc._ORDERS_SQL}), i AS ({sc._ITEMS_SQL}),
+    j AS (SELECT o.order_region AS r, i.v.total AS total FROM i JOIN o ON i.v.order_id = o.order_id)
+    SELECT min(r), CAST(round(sum(total), 2) AS DECIMAL(28,2))
+    FROM j GROUP BY CASE WHEN r IS NULL THEN NULL ELSE lower(strip_accents(r)) END
+    """
+    assert rows_of(sc.region_revenue_collated_job(spark, sf_small)) == duckdb_rows(sf_small, sql)
