@@ -34,7 +34,7 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     to count, once to save -- unless the data were also cached.)"""
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def share_of_total(df: DataFrame, value: str, out: str, scale: int = 2,
