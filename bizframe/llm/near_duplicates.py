@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizframe.llm import sketches, words
+from bizframe.llm.batches import runs_of
 from bizframe.llm.components import connected_components
 from bizframe.operators.analytics import materialize
 from bizframe.sources.io import read_table
@@ -154,29 +155,6 @@ def _chunks(column: pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
         start += len(chunk)
 
 
-def runs_of(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
-    """The rows of a sorted partition, one table for each value of ``key``."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in key]
-        changes = np.zeros(batch.num_rows - 1, bool)
-        for c in columns:
-            changes |= c[1:] != c[:-1]
-        starts = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
-        for start, end in zip(starts, starts[1:]):
-            value = tuple(c[start] for c in columns)
-            if held and value != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = value
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
