@@ -79,7 +79,8 @@ def _repeated_lines(texts: words.Texts, word_starts: np.ndarray) -> tuple[np.nda
     return lines, lines - np.diff(distinct)
 
 
-def _measured(texts: words.Texts) -> list[np.ndarray]:
+def measured(texts: words.Texts) -> list[np.ndarray]:
+    """The columns of ``MEASURES`` for a slice of texts."""
     starts, ends = texts.word_ranges()
     bounds = texts.bounds(starts)
     hashes = words.range_hashes(texts.data, starts, ends)
@@ -106,7 +107,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         for batch in batches:
             for texts in words.slices(batch.column(1), 1 << 22):
                 ids = batch.column(0).slice(texts.rows.start, texts.rows.stop - texts.rows.start)
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, _measured(texts))], [id_col, *MEASURES])
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, measured(texts))], [id_col, *MEASURES])
 
     schema = T.StructType([docs.schema[id_col], *(T.StructField(m, T.LongType()) for m in MEASURES)])
     return docs.select(id_col, text_col).mapInArrow(run, schema)
