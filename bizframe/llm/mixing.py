@@ -120,7 +120,7 @@ def copies(sized: DataFrame, targets: DataFrame, id_col: str = "doc_id", most_co
            seed: int = 17) -> DataFrame:
     """Choose ``copies`` for each row of ``sized`` (id, source, size), given ``source_targets``.
 
-    The choice depends on ids, sizes and ``seed`` alone, not on partitions, so
+    Further columns pass through.  The choice depends on ids, sizes and ``seed`` alone, not on partitions, so
     reruns agree.  A row without words gets no copy.
     """
     rate = F.least(F.try_divide("target", "source_size"), F.lit(float(most_copies)))
@@ -164,6 +164,23 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
+def resample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 17) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, or not at all.
+
+    Rows equal in id, text and source are taken alike, as often as the one of
+    them that is taken most.
+    """
+    digest = F.xxhash64(text_col, source_col)
+    sized = materialize(docs.select(F.col(id_col), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
+                                    digest.alias("_digest")), "sizes")
+    targets = materialize(source_targets(sized, weights, most_copies), "targets")
+    taken = (copies(sized, targets, id_col, most_copies, seed).groupBy(F.col(id_col).alias("_id"), "_digest")
+             .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
+    return (docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")))
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy"))
+
+
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the words that a 5:2:1 mix of their sources takes of each."""
     return (mix_sources(read_table(spark, data_dir, "documents"))
