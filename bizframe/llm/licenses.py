@@ -114,18 +114,17 @@ def rare_word_index(texts: DataFrame, templates: dict[str, tuple[str, str]]) ->
 def quoted_notices(texts: DataFrame, templates: dict[str, tuple[str, str]]) -> DataFrame:
     """Labels of the notices that each text (id, text) quotes: id, label, ``agreement`` (0 to 1)."""
     index = materialize(rare_word_index(texts, templates), "licence-index")
-    key = reduce(lambda a, b: a | b, (
-        (F.col("label") == label) & F.array_contains("keys", label) for label in templates))
-    keys = F.array_compact(F.array(*(F.when(F.regexp_like("text", _pattern(phrase)), F.lit(label))
-                                     for label, (phrase, _) in templates.items())))
     holders = texts.where(F.regexp_like("text", _pattern(*(phrase for phrase, _ in templates.values()))))
     # The index has a few rows per template, whatever the corpus.
-    votes = (holders.select("id", keys.alias("keys"), F.posexplode(_words(F.col("text"))).alias("at", "word"))
-             .join(F.broadcast(index), "word").where(key)
+    votes = (holders.select("id", F.posexplode(_words(F.col("text"))).alias("at", "word"))
+             .join(F.broadcast(index), "word")
              .groupBy("id", "label", (F.col("at") - F.col("place")).alias("start"))
-             .agg(F.count_distinct("word").alias("n")))
-    return (votes.groupBy("id", "label").agg(F.max("n").alias("n")).where(F.col("n") >= AGREEING_WORDS)
-            .select("id", "label", (F.col("n") / RARE_WORDS).alias("agreement")))
+             .agg(F.count_distinct("word").alias("n"))
+             .groupBy("id", "label").agg(F.max("n").alias("n")).where(F.col("n") >= AGREEING_WORDS))
+    keys = F.explode(F.array_compact(F.array(*(F.when(F.regexp_like("text", _pattern(phrase)), F.lit(label))
+                                               for label, (phrase, _) in templates.items()))))
+    verified = holders.select("id", keys.alias("label")).distinct()
+    return votes.join(verified, ["id", "label"]).select("id", "label", (F.col("n") / RARE_WORDS).alias("agreement"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
