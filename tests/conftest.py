@@ -10,11 +10,8 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
-from collections import Counter
-from decimal import Decimal
 from pathlib import Path
 
-import duckdb
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
@@ -24,11 +21,8 @@ from bizframe.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app_name="bizframe-tests")
-    if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="bizframe-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
+    return local_session(cores=4, shuffle_partitions=4, app_name="bizframe-tests",
+                         work_dir=tempfile.mkdtemp(prefix="bizframe-tests-"))
 
 
 @pytest.fixture(scope="session")
@@ -57,23 +51,3 @@ def odd_dir(data_root) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="bizframe-run-")
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, Decimal):
-        return value.normalize()
-    return value
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(normalise(v) for v in r) for r in df.collect())
-
-
-def duckdb_rows(data_dir: str, sql: str) -> Counter:
-    con = duckdb.connect()
-    for f in os.listdir(data_dir):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{data_dir}/{f}'")
-    return Counter(tuple(normalise(v) for v in r) for r in con.execute(sql).fetchall())

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 
 from bizframe.plans import logistics
-from conftest import duckdb_rows, rows_of
+from comparing import duckdb_rows, rows_of
 
 
 @pytest.fixture(scope="module")

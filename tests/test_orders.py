@@ -95,7 +95,7 @@ def test_reports_write_outputs_and_replace_on_rerun(raw, scratch):
 
 
 def test_strict_monthly_matches_duckdb_statement(spark, data_root):
-    from conftest import duckdb_rows, rows_of
+    from comparing import duckdb_rows, rows_of
 
     for folder in ("sf0.01", "odd"):
         data_dir = f"{data_root}/{folder}"
@@ -119,7 +119,7 @@ def test_category_and_month_totals_agree_on_generated_data(spark, sf_small):
                                       ("top_customers_lenient", orders.TOP_CUSTOMERS_LENIENT_SQL),
                                       ("monthly_sales_lenient", orders.MONTHLY_SALES_LENIENT_SQL)])
 def test_order_reports_match_duckdb_statements(spark, data_root, folder, name, sql):
-    from conftest import duckdb_rows, rows_of
+    from comparing import duckdb_rows, rows_of
 
     data_dir = f"{data_root}/{folder}"
     job = getattr(orders, f"{name}_job")
@@ -136,7 +136,7 @@ def test_strict_report_summaries_equal_direct_results(spark, sf_tiny, scratch):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_totals_and_largest_match_duckdb(spark, data_root, folder):
-    from conftest import duckdb_rows, rows_of
+    from comparing import duckdb_rows, rows_of
 
     data_dir = f"{data_root}/{folder}"
     totals_sql = f"""

@@ -3,8 +3,10 @@ in one Spark job, to keep the number of jobs small."""
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -69,3 +71,19 @@ def test_cleaning_twice_equals_cleaning_once(spark, odd_dir):
         F.date_format("Order_Date", "yyyy-MM-dd HH:mm:ss").alias("order_date"),
         F.col("Product_Category").alias("product_category"), F.col("Amount").cast("string").alias("amount")))
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+@pytest.mark.parametrize("scale", [0, 2, 4])
+def test_ratio_is_rounded_once(spark, scale):
+    rng = random.Random(scale)
+    pairs = [(2871, 28667), (1, 8), (-1, 8), (5, -1000), (0, 7), (3, 0)]
+    pairs += [(rng.randrange(10 ** rng.randrange(1, 12)), rng.randrange(1, 10 ** rng.randrange(1, 10))) for _ in range(400)]
+    df = spark.createDataFrame(pairs, "n long, d long").select(
+        "n", "d", X.exact_ratio("n", "d", scale).alias("r"), X.safe_percent("n", "d", scale).alias("p"))
+    place = Decimal(1).scaleb(-scale)
+    with localcontext() as context:
+        context.prec = 60
+        for n, d, ratio, percent in df.collect():
+            for got, factor in ((ratio, 1), (percent, 100)):
+                want = (Decimal(factor * n) / Decimal(d)).quantize(place, ROUND_HALF_UP) if d else None
+                assert got == want, (n, d)

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from bizframe.plans import retail
-from conftest import duckdb_rows, rows_of
+from comparing import duckdb_rows, rows_of
 from shop_seed import seed_shop
 
 
@@ -208,7 +208,7 @@ def test_customer_cohorts_hand_worked(shop):
 
 
 def test_orphan_rows_match_brute_force(spark, odd_dir):
-    from conftest import duckdb_rows
+    from comparing import duckdb_rows
 
     sql = """
     SELECT 'shop_orders', order_id, 'customer_id', customer_id FROM shop_orders

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bizframe.plans import charts, logistics, orders, supply_chain
 from bizframe.streaming import jobs
-from conftest import rows_of
+from comparing import rows_of
 
 
 def land(spark, data_dir, table, folder, files=3):

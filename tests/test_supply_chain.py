@@ -248,14 +248,14 @@ def test_tables_match_brute_force_on_odd_rows(spark, odd_dir):
                                       ("late_share_by_mode", sc.LATE_SHARE_BY_MODE_SQL),
                                       ("market_monthly_revenue", sc.MARKET_MONTHLY_REVENUE_SQL)])
 def test_kpis_match_duckdb_statements(spark, sf_small, name, sql):
-    from conftest import duckdb_rows, rows_of
+    from comparing import duckdb_rows, rows_of
 
     job = getattr(sc, f"{name}_job")
     assert rows_of(job(spark, sf_small)) == duckdb_rows(sf_small, sql)
 
 
 def test_rank_segment_and_audits_match_duckdb(spark, sf_small):
-    from conftest import duckdb_rows, rows_of
+    from comparing import duckdb_rows, rows_of
 
     items = """SELECT order_item_id, arg_min({'order_id': order_id, 'pid': order_item_cardprod_id,
                                              'total': order_item_total}, (order_id IS NULL, order_id)) AS v
@@ -323,7 +323,7 @@ def test_domain_audit_matches_duckdb(spark, data_root, folder):
 
 
 def test_collated_region_revenue_matches_duckdb(spark, sf_small):
-    from conftest import duckdb_rows, rows_of
+    from comparing import duckdb_rows, rows_of
 
     sql = f"""
     WITH o AS ({sc._ORDERS_SQL}), i AS ({sc._ITEMS_SQL}),
