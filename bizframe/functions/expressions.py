@@ -134,23 +134,21 @@ def leading_number(c: ColumnOrName, dtype: str = "decimal(12,2)",
 
     Leading spaces are skipped; digits with an optional decimal part are
     read, so ``'1,200 km'`` gives 1.  Text without a leading number gives
-    ``default``; null stays null.
+    ``default``; null stays null, and a number too large for ``dtype`` is null.
     """
     c = col(c)
     digits = F.regexp_extract(c, r"^\s*([0-9]+(\.[0-9]+)?)", 1)
-    parsed = F.when(digits != F.lit(""), digits.try_cast(dtype))
-    fallback = F.lit(default).cast(dtype) if default is not None else F.lit(None).cast(dtype)
-    return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(F.coalesce(parsed, fallback))
+    return F.when(digits == F.lit(""), F.lit(default).cast(dtype)).otherwise(digits.try_cast(dtype))
 
 
 def distance_to_km(c: ColumnOrName) -> Column:
     """Distance text to kilometres: the leading number rounded half away
     from zero to 2 places, times 1.609 when the text says ``miles`` in any
-    case.  Result type decimal(16,5)."""
+    case.  Result type decimal(16,5); null when the distance does not fit."""
     c = col(c)
-    n = F.round(leading_number(c, "decimal(12,2)"), 2)
+    n = leading_number(c, "decimal(20,2)")
     km = F.when(F.lower(c).contains("miles"), n * F.lit(Decimal("1.609"))).otherwise(n)
-    return km.cast("decimal(16,5)")
+    return km.try_cast("decimal(16,5)")
 
 
 def net_revenue(qty: ColumnOrName, price: ColumnOrName, discount_pct: ColumnOrName) -> Column:
@@ -164,24 +162,25 @@ def net_revenue(qty: ColumnOrName, price: ColumnOrName, discount_pct: ColumnOrNa
     return col(qty).cast("decimal(10,0)") * col(price) * rate
 
 
-def safe_percent(num: ColumnOrName, den: ColumnOrName, scale: int = 2,
-                 dtype: str | None = None) -> Column:
-    """100 x num / den rounded half away from zero; null when den is 0.
+def exact_ratio(num: ColumnOrName, den: ColumnOrName, scale: int = 2,
+                dtype: str | None = None) -> Column:
+    """num / den rounded once, half away from zero, to ``scale`` places; null when den is 0.
 
-    Both sides are taken as exact decimals so the rounding is decimal
-    rounding, never binary floating-point rounding.
+    Both sides are exact decimals, and the quotient comes from one whole
+    division of (2 x num x 10^scale + den) by (2 x den), so no intermediate
+    rounding can tip the last place.
     """
-    n = col(num).cast("decimal(28,6)") * F.lit(100)
-    d = col(den).cast("decimal(28,6)")
-    out = F.round(F.try_divide(n, d), scale)
-    return out.cast(dtype) if dtype else out
+    n, d = col(num).cast("decimal(28,6)"), col(den).cast("decimal(28,6)")
+    size = F.abs(d)
+    units = F.call_function("div", F.abs(n) * F.lit(Decimal(2 * 10 ** scale)) + size, size * F.lit(Decimal(2)))
+    signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
+    return F.when(d != 0, signed.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(dtype or f"decimal(38,{scale})")
 
 
-def exact_ratio(num: ColumnOrName, den: ColumnOrName, scale: int = 2,
-                dtype: str | None = None) -> Column:
-    """num / den as exact decimals, rounded half away from zero."""
-    out = F.round(F.try_divide(col(num).cast("decimal(28,6)"), col(den).cast("decimal(28,6)")), scale)
-    return out.cast(dtype) if dtype else out
+def safe_percent(num: ColumnOrName, den: ColumnOrName, scale: int = 2,
+                 dtype: str | None = None) -> Column:
+    """100 x num / den rounded half away from zero; null when den is 0."""
+    return exact_ratio(col(num).cast("decimal(26,6)") * F.lit(100), den, scale, dtype)
 
 
 # ---------------------------------------------------------------- dates
@@ -237,7 +236,7 @@ def parse_date_multi(c: ColumnOrName) -> Column:
 
 
 # month/day/year hour:minute with optional :second, numbers unpadded.
-MDY_HM_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+MDY_HM_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
 
 
 def parse_mdy_datetime(c: ColumnOrName) -> Column:

@@ -26,7 +26,7 @@ from bizframe.functions.expressions import (approx_distinct, month_bucket, parse
 from bizframe.operators.analytics import first_n, mean_desc_then, top_k, top_k_per_group
 from bizframe.operators.cleaning import normalize_headers, rename_columns, split_explode
 from bizframe.operators.quality import null_profile
-from bizframe.session import job_folder
+from bizframe.session import run_folder
 from bizframe.sources.io import read_table, union_all, write_table
 
 # Export header -> analysis column name.
@@ -252,7 +252,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export and store the cleaned table (replacing an earlier
     run's); returns the stored table."""
-    path = write_table(cleaned(spark, data_dir), job_folder(spark, "charts_clean", data_dir))
+    path = write_table(cleaned(spark, data_dir), run_folder(spark, "charts_clean"))
     return spark.read.parquet(path)
 
 
@@ -312,7 +312,7 @@ def explicit_share_by_country_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(read_chart_entries(spark, data_dir), job_folder(spark, "charts_report", data_dir))
+    return report(read_chart_entries(spark, data_dir), run_folder(spark, "charts_report"))
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -27,7 +27,7 @@ from bizframe.functions.expressions import (month_bucket, parse_iso_datetime, st
                                             title_case, to_number)
 from bizframe.operators.analytics import attach_group_total, band_counts, top_k
 from bizframe.operators.cleaning import normalize_headers
-from bizframe.session import job_folder
+from bizframe.session import run_folder
 from bizframe.sources.io import read_csv_inferred, read_table, union_all, write_csv
 
 CLEAN_COLUMNS = ["Order_Id", "Customer_Name", "Order_Date", "Product_Category", "Amount"]
@@ -287,15 +287,15 @@ def top_customers_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_round_trip(clean_lenient_job(spark, data_dir), job_folder(spark, "orders_csv_round_trip", data_dir))
+    return csv_round_trip(clean_lenient_job(spark, data_dir), run_folder(spark, "orders_csv_round_trip"))
 
 
 def report_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_strict(read_order_extract(spark, data_dir), job_folder(spark, "orders_report_strict", data_dir))
+    return report_strict(read_order_extract(spark, data_dir), run_folder(spark, "orders_report_strict"))
 
 
 def report_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_lenient(read_order_extract(spark, data_dir), job_folder(spark, "orders_report_lenient", data_dir))
+    return report_lenient(read_order_extract(spark, data_dir), run_folder(spark, "orders_report_lenient"))
 
 
 # ---------------------------------------------------------------- DuckDB statements

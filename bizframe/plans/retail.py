@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bizframe.functions.expressions import is_blank, net_revenue, year_range
+from bizframe.functions.expressions import exact_ratio, is_blank, net_revenue, year_range
 from bizframe.operators.analytics import (band_counts, month_spine, rank_desc_within,
                                           share_of_total, top_k)
 from bizframe.operators.keys import assign_ids
 from bizframe.operators.quality import any_of, audit_foreign_key, too_long
-from bizframe.session import job_folder
+from bizframe.session import run_folder
 from bizframe.sources.io import read_table, union_all, write_table
 
 
@@ -100,8 +100,7 @@ def average_order_value(t: Shop) -> DataFrame:
     """
     orders = t.orders.where(_is_completed(F.col("status"))).select("order_id")
     per_order = lines_with_orders(t, orders).groupBy("order_id").agg(F.sum("revenue").alias("r"))
-    v = F.try_divide(F.sum("r"), F.count(F.lit(1)).cast("decimal(20,0)"))
-    return per_order.agg(F.round(v, 2).cast("decimal(38,2)").alias("avg_order_value"))
+    return per_order.agg(exact_ratio(F.sum("r"), F.count(F.lit(1)), 2, "decimal(38,2)").alias("avg_order_value"))
 
 
 def category_share(t: Shop, year: int = 2025) -> DataFrame:
@@ -534,16 +533,16 @@ def serial_ids(t: Shop, start: int = 1) -> DataFrame:
 def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the offending rows as a quarantine table (replacing an earlier
     run's) and return it."""
-    path = write_table(orphan_rows(load_shop(spark, data_dir)), job_folder(spark, "shop_orphan_rows", data_dir))
+    path = write_table(orphan_rows(load_shop(spark, data_dir)), run_folder(spark, "shop_orphan_rows"))
     return spark.read.parquet(path)
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(load_shop(spark, data_dir), job_folder(spark, "retail_load", data_dir))
+    return load(load_shop(spark, data_dir), run_folder(spark, "retail_load"))
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(load_shop(spark, data_dir), spark, job_folder(spark, "retail_report", data_dir))
+    return report(load_shop(spark, data_dir), spark, run_folder(spark, "retail_report"))
 
 
 def customer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:

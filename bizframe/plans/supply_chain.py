@@ -29,7 +29,7 @@ from bizframe.functions.expressions import (approx_distinct, empty_to_null, exac
 from bizframe.operators.analytics import group_collated, rank_desc_within
 from bizframe.operators.keys import pick_per_key, smallest_row_per_key, upsert
 from bizframe.operators.quality import audit_domains, audit_foreign_key, audit_primary_key, too_long
-from bizframe.session import job_folder
+from bizframe.session import resumable_folder, run_folder
 from bizframe.sources.io import read_csv_typed, read_table, union_all, write_table
 
 # The staging layout of the extract, in file column order.
@@ -408,7 +408,7 @@ def replay_monthly_upserts(raw: DataFrame, out_dir: str) -> DataFrame:
         keyed = product_rows(staged.withColumn("_batch", batch_order_key(staged)), ("_batch",))
         per_batch = pick_per_key(keyed, ["_batch", "product_card_id"], F.col("order_item_id"),
                                  PRODUCT_COLUMNS, highest=True)
-        write_table(per_batch, batches_path)
+        per_batch.write.mode("overwrite").partitionBy("_batch").parquet(batches_path)
     per_batch = spark.read.parquet(batches_path)
     batches = [r[0] for r in per_batch.select("_batch").distinct().orderBy("_batch").collect()]
     done = 0
@@ -495,24 +495,20 @@ def domain_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(read_extract(spark, data_dir), job_folder(spark, "supply_load", data_dir))
+    return load(read_extract(spark, data_dir), run_folder(spark, "supply_load"))
 
 
 def kpi_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    load_dir = job_folder(spark, "supply_load", data_dir)
+    load_dir = run_folder(spark, "supply_load")
     load(read_extract(spark, data_dir), load_dir).collect()
-    return kpi_report(spark, load_dir, job_folder(spark, "supply_kpi_report", data_dir))
+    return kpi_report(spark, load_dir, run_folder(spark, "supply_kpi_report"))
 
 
 def monthly_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The version folder is tied to the input, so a rerun over the same
-    # extract resumes and a run over another extract starts afresh.
-    folder = job_folder(spark, "supply_products_monthly", data_dir)
+    folder = resumable_folder(spark, "supply_products_monthly", f"{data_dir}/supply_raw.parquet")
     return replay_monthly_upserts(read_extract(spark, data_dir), folder)
 
 
-
-
 # ---------------------------------------------------------------- delimited text staging
 
 

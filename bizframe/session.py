@@ -8,7 +8,6 @@ mode) or the physical plan (adaptive execution, shuffle width).
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +38,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "bizframe") -> SparkSession:
-    """A local session for tests and small runs; the web UI stays off."""
+                  app_name: str = "bizframe", work_dir: str | None = None) -> SparkSession:
+    """A local session for tests and small runs; the web UI stays off.
+
+    Jobs that store results need ``work_dir``, unless Spark's own configuration
+    already names a folder in ``spark.checkpoint.dir``.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -51,6 +54,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     )
     for key, value in {**SEMANTIC_CONF, **SCALE_CONF}.items():
         builder = builder.config(key, value)
+    if work_dir:
+        builder = builder.config("spark.checkpoint.dir", work_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
@@ -59,43 +64,29 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored results.
 
-    It is the folder named by ``spark.checkpoint.dir`` (the setting itself,
-    not the per-application subfolder Spark creates under it, so reruns in
-    new sessions find earlier results).  Only a local session (a test or a
-    laptop run) that names none gets a folder of its own; on a cluster a
-    missing setting is an error, so executors never write machine-local
-    paths.
+    It is the folder named by ``spark.checkpoint.dir``, not the subfolder that
+    Spark creates under it for each application, so an unfinished job can be
+    resumed by a new session.  A session without the setting is an error:
+    tables written to a machine's own disk would be missing on all others.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        context = spark.sparkContext
-    except Exception:
-        context = None  # a remote (Spark Connect) session: the setting is all there is
-    if not root and context is not None:
-        root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if context is None or not context.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir must name a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="bizframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if context is not None and context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        raise ValueError("spark.checkpoint.dir must name a folder that every executor can reach")
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one job run."""
+    """A fresh folder under the shared folder for one run, so that frames
+    returned by an earlier run of the same job stay readable."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """A stable folder under the shared folder, reused by reruns of a job.
+def resumable_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job over the files at ``source`` as they are now.
 
-    With ``source`` (the input the job reads) the folder name carries a
-    digest of it, so reruns over the same input replace or resume their own
-    results while jobs over other inputs never touch them.
+    A rerun over the same files (paths, sizes and times) gets the same folder
+    and can go on where the last one stopped; changed input gets another one.
     """
-    if source is None:
-        return f"{shared_dir(spark)}/{name}"
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
-    return f"{shared_dir(spark)}/{name}-{digest}"
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    state = repr(sorted(tuple(map(str, f)) for f in files.collect()))
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
