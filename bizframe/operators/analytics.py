@@ -50,11 +50,6 @@ def share_of_total(df: DataFrame, value: str, out: str, scale: int = 2,
     return done.withColumn(out, safe_percent(F.col(value), total, scale).cast(dtype))
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: Column, out: str = "rank") -> DataFrame:
-    """Rank rows inside each ``by`` group; ties share a rank and leave gaps."""
-    return df.withColumn(out, F.rank().over(Window.partitionBy(*by).orderBy(order)))
-
-
 def rank_desc_within(df: DataFrame, by: str, value: str, out: str = "rank",
                      partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + the number of rows in the same ``by`` group with a
@@ -75,8 +70,8 @@ def rank_desc_within(df: DataFrame, by: str, value: str, out: str = "rank",
        partitions;
     4. rank = 1 + both counts, joined back on (group, value).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = materialize(df)  # read for the ranks and for the rows
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("__cnt"))
     ranged = materialize(pairs.repartitionByRange(n, F.col(by).asc_nulls_first(), F.col(value).desc_nulls_last())
                          .withColumn("__p", F.spark_partition_id()))
@@ -95,6 +90,19 @@ def rank_desc_within(df: DataFrame, by: str, value: str, out: str = "rank",
         ranks[by], ranks[value])
 
 
+def median_per_group(counted: DataFrame, by: str, value: str, count: str, out: str) -> DataFrame:
+    """Exact median of a decimal ``value`` in each ``by`` group; of two middle values, their mean.
+
+    ``counted`` has one row per group and distinct value with its number of
+    rows, so the window runs over distinct values only."""
+    order = Window.partitionBy(by).orderBy(value)
+    ranked = counted.withColumns({
+        "__upto": F.sum(count).over(order), "__all": F.sum(count).over(Window.partitionBy(by))})
+    middle = lambda place: F.min(F.when(F.col("__upto") >= place, F.col(value)))
+    lower, upper = middle(F.floor((F.col("__all") + 1) / 2)), middle(F.floor(F.col("__all") / 2) + 1)
+    return ranked.groupBy(by).agg(((lower + upper) * F.lit(Decimal("0.5"))).alias(out))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order`` (planned as TakeOrderedAndProject:
     each task keeps its own k best rows, so only k x tasks rows move)."""
@@ -117,8 +125,8 @@ def mean_desc_then(key: str, mean: str) -> list[Column]:
 
 
 def value_counts(df: DataFrame, c: str, out: str = "n") -> DataFrame:
-    """Rows per distinct value of ``c`` (null included), most frequent first."""
-    return df.groupBy(c).agg(F.count(F.lit(1)).alias(out)).orderBy(F.desc(out), F.asc_nulls_first(c))
+    """Rows per distinct non-null value of ``c``, most frequent first."""
+    return df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(out)).orderBy(F.desc(out), F.asc_nulls_first(c))
 
 
 def first_seen(df: DataFrame, by: str, order_col: str, out: str = "first_seen") -> DataFrame:

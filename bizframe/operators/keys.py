@@ -14,46 +14,28 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizframe.operators.analytics import materialize
+
 
 def assign_ids(df: DataFrame, order_by: str, name: str = "serial_id", start: int = 1,
-               buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Give rows consecutive ids ``start, start+1, ...`` in ``order_by``
     order (the column must be unique and non-null).
 
-    1. Range boundaries come from an approximate quantile sketch; only the
-       ``buckets - 1`` boundary values reach the driver.
-    2. Each row gets its bucket by counting the boundaries below its key.
-    3. Rows per bucket are counted (one tiny aggregate) and turned into
-       running offsets over at most ``buckets`` rows.
-    4. The offsets are joined back (broadcast: bounded by ``buckets``) and
-       ids are ``start + offset + row_number`` within the bucket.
-
-    The buckets hold about equal numbers of rows whatever the key's
-    distribution, so no task sorts more than its share.
+    Rows are range-partitioned and stored, so each keeps the number of its
+    range; a row's id is its place within the range after the rows of all
+    earlier ranges.  No task sorts more than one range.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(order_by, probs, relative_error))) if probs else []
-    key = F.col(order_by)
-    if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        # number of boundaries strictly below the key = bucket index
-        bucket = F.size(F.filter(arr, lambda b: b < key))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("__bucket", bucket.cast("int"))
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__bucket",
-        (F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    offsets = offsets.select("__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    rn = F.row_number().over(Window.partitionBy("__bucket").orderBy(key))
-    out = (tagged.join(F.broadcast(offsets), "__bucket")
-           .withColumn(name, (F.lit(start) + F.col("__offset") + rn - 1).cast("bigint")))
-    return out.drop("__bucket", "__offset")
+    split = df.repartitionByRange(buckets, order_by) if buckets else df.repartitionByRange(order_by)
+    ranged = materialize(split.withColumn("__range", F.spark_partition_id()), "ranges")
+    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per range, so one task can add them up.
+    before = F.sum("__n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("__range", F.coalesce(before, F.lit(0)).alias("__offset"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(order_by))
+    return (ranged.withColumn("__place", place).join(offsets, "__range")
+            .withColumn(name, (F.lit(start - 1) + F.col("__offset") + F.col("__place")).cast("bigint"))
+            .drop("__range", "__offset", "__place"))
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Column, values: Sequence[str],

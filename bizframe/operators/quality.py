@@ -58,26 +58,27 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     """Row, null and exact distinct counts of every column of one table, plus
     a ``'*'`` row whose n_distinct counts distinct whole rows (nulls equal).
 
-    One scan: every row is turned into (column, value) pairs -- the whole
-    row, as JSON with nulls kept, standing for column ``'*'`` -- and the
-    pairs are counted per distinct value.  The per-value counts combine
-    partially in each task, so a value held by a third of the rows costs one
-    pair per task, not one per row; a second, tiny aggregate folds the
-    values of each column into its null and distinct counts.
+    Every row is turned into (column, value) pairs that are counted per
+    distinct value, and whole rows are grouped by their columns.  The counts
+    combine partially in each task, so a value held by a third of the rows
+    costs one pair per task, not one per row.  An empty table has its rows too.
     """
     fields = df.schema.fields
-    whole_row = F.to_json(F.struct(*[F.col(f"`{f.name}`") for f in fields]),
-                          {"ignoreNullFields": "false"})
     pairs = [F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(fields)]
-    pairs.append(F.struct(F.lit(-1).alias("i"), whole_row.alias("v")))
     exploded = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.i", "p.v")
     per_value = exploded.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
-    per_col = per_value.groupBy("i").agg(
+    counted = per_value.groupBy("i").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
         F.count("v").alias("n_distinct"))
-    names = F.array(*[F.lit(f.name) for f in fields])
-    column_name = F.when(F.col("i") < 0, F.lit("*")).otherwise(F.element_at(names, F.col("i") + 1))
+    rows = df.groupBy(*(f"`{f.name}`" for f in fields)).agg(F.count(F.lit(1)).alias("__n")).agg(
+        F.lit(-1).alias("i"), F.sum("__n").alias("n_rows"), F.lit(0).cast("bigint").alias("n_null"),
+        F.count(F.lit(1)).alias("n_distinct"))
+    names = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(n).alias("column_name"))
+                      for i, n in enumerate(["*", *(f.name for f in fields)], -1)))
+    columns = df.sparkSession.range(1).select(F.inline(names))
+    per_col = columns.join(counted.unionByName(rows), "i", "left").fillna(0, ["n_rows", "n_null", "n_distinct"])
+    column_name = F.col("column_name")
     return per_col.select(F.lit(name).alias("table_name"), column_name.alias("column_name"),
                           F.col("n_rows").cast("bigint"), F.col("n_null").cast("bigint"),
                           F.col("n_distinct").cast("bigint"))
@@ -91,12 +92,6 @@ def audit_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return grouped.where(null_key | (F.col("rows") > 1))
 
 
-def pk_violation_count(df: DataFrame, key: str) -> Column:
-    """Aggregate expression over ``audit_primary_key``-style groups: rows
-    whose key is null or repeated.  Use on ``df.groupBy(key).count()``."""
-    return F.sum(F.when(F.col(key).isNull() | (F.col("count") > 1), F.col("count")).otherwise(0))
-
-
 def audit_foreign_key(child: DataFrame, parent: DataFrame, child_col: str,
                       parent_col: str) -> DataFrame:
     """Child rows whose non-null reference matches no parent key."""

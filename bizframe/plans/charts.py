@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bizframe.functions.expressions import (approx_distinct, month_bucket, parse_iso_datetime, safe_percent,
                                             to_boolean, to_whole_number)
-from bizframe.operators.analytics import first_n, mean_desc_then, top_k, top_k_per_group
+from bizframe.operators.analytics import first_n, materialize, mean_desc_then, top_k, top_k_per_group
 from bizframe.operators.cleaning import normalize_headers, rename_columns, split_explode
 from bizframe.operators.quality import null_profile
 from bizframe.session import run_folder
@@ -129,6 +129,21 @@ def countries(df: DataFrame) -> DataFrame:
     return distinct.select("country", n.cast("bigint").alias("n_countries"))
 
 
+def rank_movement_consistency(df: DataFrame) -> DataFrame:
+    """Chart rows whose daily movement disagrees with the song's rank the day
+    before in the same country, wherever that row stands in the table.  Rows
+    without such a day before, or without a date or movement, are not judged."""
+    key = ["spotify_id", "country", "snapshot_date_fromAPI"]
+    rows = (df.where(F.col("daily_rank_movement").isNotNull() & F.col("snapshot_date_fromAPI").isNotNull())
+            .groupBy(*key, "daily_rank_top50list", "daily_rank_movement").agg(F.count(F.lit(1)).alias("chart_rows")))
+    before = (df.groupBy("spotify_id", "country", (F.col("snapshot_date_fromAPI") + F.expr("INTERVAL 1 DAY")).alias(key[2]))
+              .agg(F.array_sort(F.collect_set("daily_rank_top50list")).alias("previous_ranks")))
+    expected = F.col("daily_rank_top50list") + F.col("daily_rank_movement")
+    return (rows.join(before, key).withColumn("expected_previous_rank", expected)
+            .where(~F.array_contains("previous_ranks", F.col("expected_previous_rank")))
+            .select(*key, "daily_rank_top50list", "daily_rank_movement", "expected_previous_rank", "previous_ranks", "chart_rows"))
+
+
 # ---------------------------------------------------------------- rankings
 
 
@@ -257,7 +272,7 @@ def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile(cleaned(spark, data_dir))
+    return profile(materialize(cleaned(spark, data_dir), "charts_clean"))
 
 
 def countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +330,10 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(read_chart_entries(spark, data_dir), run_folder(spark, "charts_report"))
 
 
+def rank_movement_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_movement_consistency(cleaned(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statement of the cleaned rows' per-song country summary.
 

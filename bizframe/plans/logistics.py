@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from bizframe.functions.expressions import (canonicalize_labels, concat_or_empty,
                                             distance_to_km, month_bucket, parse_date_multi,
                                             safe_percent, to_number)
+from bizframe.operators.analytics import materialize, median_per_group
 from bizframe.sources.io import read_table
 
 # Status spellings and the label each maps to (compared trimmed, lower-case).
@@ -111,7 +112,7 @@ def shipment_detail_from(shipments: DataFrame, t: Network) -> DataFrame:
     routes = clean_routes(t.routes)
     vehicles = clean_vehicles(t.vehicles)
     drivers = t.drivers.select("driver_id", concat_or_empty("first_name", "last_name").alias("driver_name"))
-    warehouses = F.broadcast(t.warehouses.select("warehouse_id", "warehouse_name", "country"))
+    warehouses = t.warehouses.select("warehouse_id", "warehouse_name", "country")
     joined = (shipments.join(routes, "shipment_id")
               .join(warehouses, "warehouse_id")
               .join(vehicles, "vehicle_id")
@@ -228,6 +229,25 @@ def orphan_audit(t: Network) -> DataFrame:
     return out.where(F.col("no_route") | F.col("no_warehouse") | F.col("no_driver") | F.col("no_vehicle"))
 
 
+def route_distance_outliers(t: Network, k: int = 3) -> DataFrame:
+    """Route legs further from their warehouse's median distance than ``k``
+    times the median of all such deviations, to review before they distort
+    averages.  A leg counts once for every warehouse on its shipment's rows."""
+    origins = t.shipments.where(F.col("warehouse_id").isNotNull()).select("shipment_id", "warehouse_id").distinct()
+    legs = (t.routes.select("route_id", "shipment_id", "distance", distance_to_km("distance").alias("distance_km"))
+            .where(F.col("distance_km").isNotNull()).join(origins, "shipment_id"))
+    distances = materialize(legs.groupBy("warehouse_id", "distance_km").agg(F.count(F.lit(1)).alias("n")), "distances")
+    medians = median_per_group(distances, "warehouse_id", "distance_km", "n", "median")
+    gap = F.abs(F.col("distance_km") - F.col("median"))
+    gaps = (distances.join(medians, "warehouse_id").groupBy("warehouse_id", gap.alias("gap"), "median")
+            .agg(F.sum("n").alias("n")))
+    spread = median_per_group(gaps, "warehouse_id", "gap", "n", "deviation").join(medians, "warehouse_id")
+    return (legs.join(spread, "warehouse_id").where(gap > F.col("deviation") * F.lit(k))
+            .select("warehouse_id", "route_id", "shipment_id", "distance", "distance_km",
+                    F.col("median").cast("double").alias("median_km"),
+                    F.col("deviation").cast("double").alias("deviation_km")))
+
+
 # ---------------------------------------------------------------- jobs
 # Each ``*_job(spark, data_dir)`` reads the raw tables from ``data_dir`` and
 # returns the analysis of the same name above with its default parameters.
@@ -269,6 +289,10 @@ def orphan_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_audit(load_network(spark, data_dir))
 
 
+def route_distance_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_distance_outliers(load_network(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _DATE = """CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}|\\d{{4}}/\\d{{2}}/\\d{{2}}')

@@ -28,7 +28,7 @@ from bizframe.functions.expressions import (month_bucket, parse_iso_datetime, st
 from bizframe.operators.analytics import attach_group_total, band_counts, top_k
 from bizframe.operators.cleaning import normalize_headers
 from bizframe.session import run_folder
-from bizframe.sources.io import read_csv_inferred, read_table, union_all, write_csv
+from bizframe.sources.io import read_csv_inferred, read_csv_text, read_table, union_all, write_csv
 
 CLEAN_COLUMNS = ["Order_Id", "Customer_Name", "Order_Date", "Product_Category", "Amount"]
 
@@ -172,7 +172,8 @@ def csv_round_trip(clean: DataFrame, path: str) -> DataFrame:
     inferred types; missing-value tokens (NA, N/A, null, nan) read as null."""
     spark = clean.sparkSession
     write_csv(clean, path)
-    back = read_csv_inferred(spark, path)
+    back = read_csv_inferred(spark, path, multi_line=True, columns=clean.columns,
+                             text=("Order_Id", "Customer_Name", "Product_Category"))
     return back.select(
         F.col("Order_Id").cast("string"), F.col("Customer_Name").cast("string"),
         F.col("Order_Date").cast("timestamp_ntz"), F.col("Product_Category").cast("string"),
@@ -182,7 +183,7 @@ def csv_round_trip(clean: DataFrame, path: str) -> DataFrame:
 def _csv_row_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in outputs.items():
-        parts.append(spark.read.option("header", True).csv(path)
+        parts.append(read_csv_text(spark, path, multi_line=True, columns=["first"])
                      .agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("file_name"), F.col("row_count").cast("bigint")))
     return union_all(parts)
@@ -214,7 +215,7 @@ def report_strict(raw: DataFrame, out_dir: str) -> DataFrame:
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned rows written by ``write_csv``, read back with their exact types."""
     return (spark.read.schema(CLEAN_SCHEMA).option("header", True).option("quote", '"')
-            .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .option("escape", '"').option("multiLine", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .csv(path))
 
 

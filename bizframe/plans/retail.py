@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bizframe.functions.expressions import exact_ratio, is_blank, net_revenue, year_range
-from bizframe.operators.analytics import (band_counts, month_spine, rank_desc_within,
+from bizframe.operators.analytics import (band_counts, materialize, month_spine, rank_desc_within,
                                           share_of_total, top_k)
 from bizframe.operators.keys import assign_ids
 from bizframe.operators.quality import any_of, audit_foreign_key, too_long
@@ -74,6 +74,27 @@ def lines_with_orders(t: Shop, orders: DataFrame | None = None) -> DataFrame:
 # ---------------------------------------------------------------- analyses
 
 
+def bought_together(t: Shop, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that at least ``min_orders`` orders hold together, with
+    how much more often than by chance (``lift``).  Repeated lines of a product
+    in one order count once.  Products in too few orders leave before the
+    pairs are made."""
+    held = materialize(
+        t.items.select("order_id", "product_id").join(t.orders.select("order_id"), "order_id")
+        .join(t.products.select("product_id"), "product_id").distinct(), "order_products")
+    orders = held.agg(F.count_distinct("order_id")).scalar()
+    sold = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    common = held.join(sold, "product_id")
+    side = lambda x: common.select("order_id", F.col("product_id").alias(f"product_{x}"), F.col("n").alias(f"orders_{x}"))
+    pairs = (side("a").join(side("b"), "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b", "orders_a", "orders_b").agg(F.count(F.lit(1)).alias("orders_together"))
+             .where(F.col("orders_together") >= min_orders))
+    together = F.col("orders_together").cast("double")
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                        (together / F.col("orders_a")).alias("confidence_ab"), (together / F.col("orders_b")).alias("confidence_ba"),
+                        (together * orders / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+
+
 def completed_product_value(t: Shop) -> DataFrame:
     """Revenue of each completed order per product name, rounded to cents.
 
@@ -315,6 +336,10 @@ def customer_spend_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend_tiers(load_shop(spark, data_dir))
 
 
+def bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bought_together(load_shop(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL stating what each analysis returns, over views named after the
 # raw tables.  Used by the tests as an independent statement of the result.

@@ -18,6 +18,7 @@ funnelled whole through one task, as a ``row_number`` window would do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,10 +138,12 @@ def item_rows(raw: DataFrame) -> DataFrame:
         "order_item_profit_ratio", "sales")
 
 
-def customers(raw: DataFrame) -> DataFrame:
-    """One row per customer id, from its row with the lowest item id."""
-    return pick_per_key(customer_rows(raw), ["customer_id"], F.col("order_item_id"),
-                        list(CUSTOMER_COLUMNS), highest=False)
+def customers(raw: DataFrame, columns: Sequence[str] = tuple(CUSTOMER_COLUMNS)) -> DataFrame:
+    """One row per customer id, from its row with the lowest item id.
+
+    Naming the ``columns`` that are needed keeps the others out of the scan;
+    so do ``orders`` and ``order_items``."""
+    return pick_per_key(customer_rows(raw), ["customer_id"], F.col("order_item_id"), columns, highest=False)
 
 
 def products(raw: DataFrame) -> DataFrame:
@@ -149,18 +152,17 @@ def products(raw: DataFrame) -> DataFrame:
                         PRODUCT_COLUMNS, highest=True)
 
 
-def orders(raw: DataFrame) -> DataFrame:
+def orders(raw: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """One order header per order id, from its row with the lowest item id."""
-    return pick_per_key(order_rows(raw), ["order_id"], F.col("order_item_id"), ORDER_COLUMNS,
-                        highest=False)
+    return pick_per_key(order_rows(raw), ["order_id"], F.col("order_item_id"), columns, highest=False)
 
 
-def order_items(raw: DataFrame) -> DataFrame:
+def order_items(raw: DataFrame, last: str = ITEM_COLUMNS[-1]) -> DataFrame:
     """One row per item id; among differing rows the lowest order id wins
-    (nulls last), then the smallest remaining values."""
-    rows = item_rows(raw)
+    (nulls last), then the smallest remaining values in column order.  The
+    columns after ``last`` are left out, which cannot change the pick."""
     order = [F.col("order_id").isNull(), F.col("order_id")]
-    return smallest_row_per_key(rows, ["order_item_id"], order, ITEM_COLUMNS)
+    return smallest_row_per_key(item_rows(raw), ["order_item_id"], order, ITEM_COLUMNS[:ITEM_COLUMNS.index(last) + 1])
 
 
 # ---------------------------------------------------------------- KPIs
@@ -228,18 +230,42 @@ def product_rank_in_category(items_df: DataFrame, products_df: DataFrame) -> Dat
 
 
 def customer_segment_spend(customers_df: DataFrame, orders_df: DataFrame, items_df: DataFrame) -> DataFrame:
-    joined = (items_df.select("order_id", "order_item_total")
-              .join(orders_df.select("order_id", "customer_id"), "order_id")
-              .join(customers_df.select("customer_id", "segment"), "customer_id"))
-    agg = joined.groupBy("segment").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("order_item_total").alias("rev"))
+    per_order = items_df.groupBy("order_id").agg(F.sum("order_item_total").alias("rev"))
+    per_customer = (per_order.join(orders_df.select("order_id", "customer_id"), "order_id")
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("rev").alias("rev")))
+    agg = per_customer.join(customers_df.select("customer_id", "segment"), "customer_id").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("rev").alias("rev"))
     return agg.select("segment", "customers", "orders",
                       F.round("rev", 2).cast("decimal(28,2)").alias("revenue"),
                       exact_ratio("rev", "customers", 2, "decimal(28,2)").alias("revenue_per_customer"))
 
 
+CUBE_COLUMNS = ("market", "category_name", "order_month")
+
+
+def sales_cube(items_df: DataFrame, orders_df: DataFrame, products_df: DataFrame) -> DataFrame:
+    """Orders, customers, units, revenue and profit for every combination of
+    market, category and month with all subtotals; ``grouped_by`` names the
+    columns a row is grouped by, and the others are null.
+
+    Items are first summed per order and category, so the cube multiplies
+    those sums and not the items."""
+    joined = (items_df.join(orders_df.select("order_id", "market", "customer_id", "order_datetime"), "order_id", "left")
+              .join(products_df.select("product_card_id", "category_name"), "product_card_id", "left"))
+    profit = F.col("order_item_total") * F.col("order_item_profit_ratio")
+    summed = joined.groupBy("market", "category_name", F.date_format("order_datetime", "yyyy-MM").alias("order_month"),
+                            "order_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("order_item_quantity").alias("units"),
+        F.sum("order_item_total").alias("revenue"), F.sum(profit).alias("profit"))
+    names = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS))
+    return (summed.cube(*CUBE_COLUMNS)
+            .agg(names.alias("grouped_by"), F.sum("items").alias("items"), F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct("customer_id").alias("customers"), F.sum("units").alias("units"),
+                 F.round(F.sum("revenue"), 2).cast("decimal(28,2)").alias("revenue"),
+                 F.round(F.sum("profit"), 2).cast("decimal(28,2)").alias("profit"))
+            .select("grouped_by", *CUBE_COLUMNS, "items", "orders", "customers", "units", "revenue", "profit"))
+
+
 def approx_customers_by_market(raw: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct ordering customers per market and order month
     (HLL sketch, about 0.4% relative standard error)."""
@@ -445,41 +471,52 @@ def order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_items(stage(read_extract(spark, data_dir)))
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(read_extract(spark, data_dir))
+
+
 def avg_days_to_ship_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_days_to_ship(orders_job(spark, data_dir))
+    return avg_days_to_ship(orders(_staged(spark, data_dir), ["order_datetime", "ship_datetime"]))
 
 
 def on_time_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_time_counts(orders_job(spark, data_dir))
+    return on_time_counts(orders(_staged(spark, data_dir), ["days_ship_scheduled", "days_ship_real"]))
 
 
 def region_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = build_tables(read_extract(spark, data_dir))
-    return region_revenue(t.orders, t.order_items)
+    raw = _staged(spark, data_dir)
+    return region_revenue(orders(raw, ["order_region"]), order_items(raw, "order_item_total"))
 
 
 def region_revenue_collated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = build_tables(read_extract(spark, data_dir))
-    return region_revenue_collated(t.orders, t.order_items)
+    raw = _staged(spark, data_dir)
+    return region_revenue_collated(orders(raw, ["order_region"]), order_items(raw, "order_item_total"))
 
 
 def market_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = build_tables(read_extract(spark, data_dir))
-    return market_monthly_revenue(t.orders, t.order_items)
+    raw = _staged(spark, data_dir)
+    return market_monthly_revenue(orders(raw, ["market", "order_datetime"]), order_items(raw, "order_item_total"))
 
 
 def late_share_by_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_share_by_mode(orders_job(spark, data_dir))
+    return late_share_by_mode(orders(_staged(spark, data_dir), ["late_delivery_risk", "shipping_mode"]))
 
 
 def product_rank_in_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = build_tables(read_extract(spark, data_dir))
-    return product_rank_in_category(t.order_items, t.products)
+    raw = _staged(spark, data_dir)
+    return product_rank_in_category(order_items(raw, "order_item_total"), products(raw))
 
 
 def customer_segment_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = build_tables(read_extract(spark, data_dir))
-    return customer_segment_spend(t.customers, t.orders, t.order_items)
+    raw = _staged(spark, data_dir)
+    return customer_segment_spend(customers(raw, ["segment"]), orders(raw, ["customer_id"]),
+                                  order_items(raw, "order_item_total"))
+
+
+def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _staged(spark, data_dir)
+    cube = sales_cube(order_items(raw), orders(raw), products(raw))
+    return spark.read.parquet(write_table(cube, run_folder(spark, "supply_sales_cube")))
 
 
 def approx_customers_by_market_job(spark: SparkSession, data_dir: str) -> DataFrame:

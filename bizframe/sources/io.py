@@ -25,13 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A catalog table by name, or a Parquet folder by path."""
-    if "/" in name_or_path or name_or_path.endswith(".parquet"):
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
 def write_table(df: DataFrame, path: str, schema: StructType | None = None,
                 mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:
     """Store ``df`` as Parquet at ``path``, replacing what is there.
@@ -72,9 +65,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     return path
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headed comma-separated text with every column as a string."""
-    return (spark.read.option("header", True)
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Read headed comma-separated text with every column as a string.
+
+    ``columns`` states the header, so that a folder without rows can be read.
+    """
+    reader = spark.read
+    if columns is not None:
+        reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
+    return (reader.option("header", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", multi_line)
@@ -110,15 +110,18 @@ def _convert(c, dtype: str):
 
 def read_csv_inferred(spark: SparkSession, path: str,
                       na_values: Iterable[str] = DEFAULT_NA_TOKENS,
-                      infer: bool = True, multi_line: bool = False) -> DataFrame:
+                      infer: bool = True, multi_line: bool = False, columns: Sequence[str] | None = None,
+                      text: Sequence[str] = ()) -> DataFrame:
     """Read headed delimited text, turn missing-value tokens into nulls and
     give each column the narrowest type all its values read as.
 
     Tokens are compared ignoring case.  Inference is one aggregate pass of
     conditional counts over all columns (integer, then double, then
-    timestamp, else text); the rows themselves stay on the executors.
+    timestamp, else text); the rows themselves stay on the executors.  Columns
+    in ``text``, such as ids with leading zeros, stay text.  Fields that hold
+    line breaks need ``multi_line``, which reads each file in one task.
     """
-    raw = read_csv_text(spark, path, multi_line)
+    raw = read_csv_text(spark, path, multi_line, columns)
     tokens = [t.lower() for t in na_values]
     cleaned = raw.select(*[F.when(~F.lower(F.col(f"`{c}`")).isin(tokens), F.col(f"`{c}`")).alias(c)
                            for c in raw.columns])
@@ -126,12 +129,16 @@ def read_csv_inferred(spark: SparkSession, path: str,
         return cleaned
     checks = []
     for i, c in enumerate(cleaned.columns):
+        checks.append(F.count(f"`{c}`").alias(f"c{i}_values"))
         for t in _INFER_ORDER[:-1]:
             checks.append(F.count_if(F.col(f"`{c}`").isNotNull() & ~_castable(F.col(f"`{c}`"), t))
                           .alias(f"c{i}_{t}"))
     bad = cleaned.agg(*checks).first()
-    types = {}
+    types = dict.fromkeys(text, "string")
     for i, c in enumerate(cleaned.columns):
+        if c in types or not bad[f"c{i}_values"]:
+            types[c] = "string"
+            continue
         types[c] = next(t for t in _INFER_ORDER if t == "string" or bad[f"c{i}_{t}"] == 0)
     return cleaned.select(*[_convert(F.col(f"`{c}`"), types[c]).alias(c) for c in cleaned.columns])
 

@@ -41,7 +41,7 @@ def test_coerce_columns_skips_absent(people):
 
 def test_value_counts_first_n_and_bands(spark):
     df = spark.createDataFrame([("a", 3), ("b", 1), ("a", 2), (None, 5), ("c", None)], "k string, t int")
-    assert [tuple(r) for r in analytics.value_counts(df, "k").collect()] == [("a", 2), (None, 1), ("b", 1), ("c", 1)]
+    assert [tuple(r) for r in analytics.value_counts(df, "k").collect()] == [("a", 2), ("b", 1), ("c", 1)]
     assert [tuple(r) for r in analytics.first_n(df, "k", "t", 2).collect()] == [("b", 1), ("a", 2)]
     bands = analytics.band_counts(df, "t", [("low", F.col("t") <= 2), ("high", F.col("t") > 2)])
     assert [tuple(r)[:2] for r in bands.collect()] == [("low", 2), ("high", 2)]
