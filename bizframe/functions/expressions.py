@@ -67,11 +67,6 @@ def title_case(c: ColumnOrName) -> Column:
     return F.array_join(fixed, "")
 
 
-def replace_spaces(c: ColumnOrName, by: str = "_") -> Column:
-    """Replace every single space by ``by`` without merging runs."""
-    return F.replace(col(c), F.lit(" "), F.lit(by))
-
-
 def canonicalize_labels(c: ColumnOrName, mapping: Mapping[str, Iterable[str]],
                         default: Column | str | None = None,
                         keep_others: bool = False) -> Column:

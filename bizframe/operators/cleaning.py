@@ -12,7 +12,7 @@ from typing import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizframe.functions.expressions import strip_text, title_case
+from bizframe.functions.expressions import strip_text
 
 
 def normalize_headers(df: DataFrame, strip: bool = False, title: bool = False,
@@ -86,16 +86,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def clean_text(c: Column, strip: bool = True, underscores: bool = False,
-               title: bool = True) -> Column:
-    """The text normalisation of the order exports: optional strip, spaces
-    to underscores, title case."""
-    out = strip_text(c) if strip else c
-    if underscores:
-        out = F.replace(out, F.lit(" "), F.lit("_"))
-    return title_case(out) if title else out
-
-
 def split_explode(df: DataFrame, column: str, out: str, sep: str = ",", trim: bool = True) -> DataFrame:
     """One row per piece of ``column`` split at every ``sep`` (a literal
     separator); empty pieces are kept as empty text.  With ``trim`` the
