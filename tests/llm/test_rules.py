@@ -43,14 +43,12 @@ def test_whole_table(spark, data_root, folder):
 
 
 def test_verdicts_agree_with_labels(spark, data_root):
-    kept = rules.quality_rules_job(spark, f"{data_root}/sf0.1").where("NOT base_failed")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
-    share = {r.quality: r.share for r in kept.join(labels, "doc_id").groupBy("quality")
-             .agg({"*": "count"}).selectExpr("quality", "0.0 share").collect()}
-    rows = kept.join(labels, "doc_id").select("quality", "kept").collect()
-    for quality in share:
-        own = [r.kept for r in rows if r.quality == quality]
-        share[quality] = sum(own) / len(own)
+    kept = rules.quality_rules_job(spark, f"{data_root}/sf0.1").where("NOT base_failed")
+    by_quality = {0: [], 1: []}
+    for r in kept.join(labels, "doc_id").select("quality", "kept").collect():
+        by_quality[r.quality].append(r.kept)
+    share = {quality: sum(own) / len(own) for quality, own in by_quality.items()}
     assert share[1] > 0.995 and share[0] < 0.2, share
 
 
