@@ -125,14 +125,16 @@ def weekly_song_rows_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: st
 
     The watermark trails the newest snapshot date by ``lateness``: rows up
     to that much older still update their week, and a week's state is
-    dropped once the watermark passes its end.
+    dropped once the watermark passes its end.  Snapshot dates are placed at
+    midnight UTC, so the session's time zone does not move a week's start.
     """
     kept = charts.clean(stream).where(F.col("snapshot_date_fromAPI").isNotNull())
-    timed = kept.withColumn("event_time", F.col("snapshot_date_fromAPI").cast("timestamp"))
+    timed = kept.withColumn("event_time", F.timestamp_seconds(F.unix_date(F.to_date("snapshot_date_fromAPI")) * 86400))
     agg = (timed.withWatermark("event_time", lateness)
            .groupBy(F.window("event_time", "7 days", "7 days", WEEK_START_OFFSET).alias("w"), "spotify_id")
            .agg(F.count(F.lit(1)).alias("chart_rows"), F.avg("song_popularity").alias("song_popularity")))
-    out = agg.select(F.col("w.start").cast("timestamp_ntz").alias("week_start"), "spotify_id",
+    first_day = F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int"))
+    out = agg.select(first_day.cast("timestamp_ntz").alias("week_start"), "spotify_id",
                      "chart_rows", "song_popularity")
     return _start(out, checkpoint_dir, sink_dir, "update", trigger)
 

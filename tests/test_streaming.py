@@ -48,7 +48,17 @@ def test_song_popularity_stream_equals_batch(spark, odd_dir, scratch):
     assert rows_of(jobs.song_popularity_result(spark, f"{scratch}/sink")) == rows_of(expected)
 
 
-def test_weekly_stream_counts_late_rows_in_their_week(spark, sf_tiny, scratch):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_weekly_stream_counts_late_rows_in_their_week(spark, sf_tiny, scratch, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_weekly_stream(spark, sf_tiny, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def check_weekly_stream(spark, sf_tiny, scratch):
     # In table order no chart row is more than 60 days older than the rows
     # before it, so the watermark keeps every row.
     df = land(spark, sf_tiny, "chart_entries", f"{scratch}/landing", files=4)
