@@ -28,7 +28,7 @@ from bizframe.operators.analytics import materialize
 from bizframe.sources.io import read_table
 
 DISCLOSURE = 0.9
-LEAST_CONTEXTS = 3
+LEAST_CONTEXTS = 5
 # Characters on either side of a value whose words are set against it.
 REACH = 120
 
@@ -112,14 +112,16 @@ def disclosing_terms(docs: DataFrame, values: DataFrame, text_col: str = "text")
              .groupBy("value", "n_value", "term")
              .agg(F.sum("n").alias("n_pair"), F.max("n").alias("most"), F.count("*").alias("contexts"))
              .where((F.col("contexts") >= LEAST_CONTEXTS) & (2 * F.col("most") <= F.col("n_pair"))))
-    pairs = materialize(pairs, "term-pairs")
+    total = docs.agg(F.count("*")).scalar()
+    information = F.log2(total / F.col("n_value"))
+    mutual = lambda n_term: F.log2(F.col("n_pair") * total / (F.col(n_term) * F.col("n_value")))
+    # A word stands in at least as many texts as it does beside any value, which already rules out the common words.
+    beside = seen.select("row", F.explode("words").alias("term")).groupBy("term").agg(F.count_distinct("row").alias("n_beside"))
+    pairs = materialize(pairs.join(beside, "term").where(mutual("n_beside") >= DISCLOSURE * information), "term-pairs")
     wanted = pairs.select("term").distinct()
     frequency = (docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), _BETWEEN))).alias("term"))
                  .join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
-    total = docs.agg(F.count("*")).scalar()
-    information = F.log2(total / F.col("n_value"))
-    mutual = F.log2(F.col("n_pair") * total / (F.col("n_term") * F.col("n_value")))
-    return pairs.join(frequency, "term").where(mutual >= DISCLOSURE * information).select("term").distinct()
+    return pairs.join(frequency, "term").where(mutual("n_term") >= DISCLOSURE * information).select("term").distinct()
 
 
 def _terms_by_text(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
