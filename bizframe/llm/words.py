@@ -161,8 +161,9 @@ def distinct_per_text(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
     keys = np.sort(text << np.uint64(51) | hashes >> np.uint64(13))
     if len(keys):
         keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
-    ends = np.searchsorted(keys, np.arange(len(bounds), dtype=np.uint64) << np.uint64(51))
-    return keys & np.uint64((1 << 51) - 1), ends
+    # The end of all texts has no key of its own: its place may need a 14th bit.
+    starts = np.searchsorted(keys, np.arange(len(bounds) - 1, dtype=np.uint64) << np.uint64(51))
+    return keys & np.uint64((1 << 51) - 1), np.append(starts, len(keys))
 
 
 def sums_per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
