@@ -97,10 +97,10 @@ def stage(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- table projections
 
 
-def customer_rows(raw: DataFrame) -> DataFrame:
+def customer_rows(raw: DataFrame, *extra: F.Column) -> DataFrame:
     """Per-row customer values (empty text as null), before the pick."""
     return raw.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "order_item_id",
+        *extra, "customer_id", "order_item_id",
         *[empty_to_null(F.col(src)).alias(dst) for dst, src in CUSTOMER_COLUMNS.items()])
 
 
