@@ -114,34 +114,60 @@ def song_popularity_result(spark: SparkSession, sink_dir: str) -> DataFrame:
         "spotify_id", F.col("chart_rows").cast("bigint"), F.col("song_popularity").cast("double"))
 
 
-# Weeks start on Monday; epoch day 0 (1970-01-01) is a Thursday, so windows
-# are shifted by four days.
-WEEK_START_OFFSET = "4 days"
+WEEKLY_SUMS = ("week_start date, spotify_id string, chart_rows bigint, popularity_sum double, popularity_rows bigint, "
+               "newest date, batch_id int, kind string")
 
 
-def weekly_song_rows_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: str,
-                            lateness: str = "60 days", trigger: dict | None = None) -> StreamingQuery:
-    """Weekly rows and mean popularity per song over event-time weeks.
+def _weekly_log(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return spark.read.schema(WEEKLY_SUMS).option("basePath", sink_dir).parquet(sink_dir)
+
 
-    The watermark trails the newest snapshot date by ``lateness``: rows up
-    to that much older still update their week, and a week's state is
-    dropped once the watermark passes its end.  Snapshot dates are placed at
-    midnight UTC, so the session's time zone does not move a week's start.
+def weekly_song_rows_stream(stream: DataFrame, checkpoint_dir: str, sink_dir: str,
+                            lateness_days: int = 60, trigger: dict | None = None) -> StreamingQuery:
+    """Weekly rows and mean popularity per song over event-time weeks from Monday to Sunday.
+
+    The watermark trails the newest snapshot date of earlier batches by
+    ``lateness_days``.  A batch adds its rows to the open weeks, closes the weeks
+    that ended before the watermark, and stores rows of weeks closed before as
+    corrections, so a row counts however late it comes.  Spark's own windowed
+    aggregation would drop such rows.
+
+    Each batch stores its open weeks, the weeks it closed and its corrections as
+    sums under ``<sink>/batch_id=<n>/kind=<kind>``.  Only open weeks are read by
+    the next batch; a batch that is repeated after a failure starts from the same
+    ones and writes the same folder again.
     """
-    kept = charts.clean(stream).where(F.col("snapshot_date_fromAPI").isNotNull())
-    timed = kept.withColumn("event_time", F.timestamp_seconds(F.unix_date(F.to_date("snapshot_date_fromAPI")) * 86400))
-    agg = (timed.withWatermark("event_time", lateness)
-           .groupBy(F.window("event_time", "7 days", "7 days", WEEK_START_OFFSET).alias("w"), "spotify_id")
-           .agg(F.count(F.lit(1)).alias("chart_rows"), F.avg("song_popularity").alias("song_popularity")))
-    first_day = F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int"))
-    out = agg.select(first_day.cast("timestamp_ntz").alias("week_start"), "spotify_id",
-                     "chart_rows", "song_popularity")
-    return _start(out, checkpoint_dir, sink_dir, "update", trigger)
+    day = F.to_date("snapshot_date_fromAPI")
+    rows = charts.clean(stream).where("snapshot_date_fromAPI IS NOT NULL").select(
+        F.trunc(day, "week").alias("week_start"), "spotify_id", "song_popularity", day.alias("day"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("week_start", "spotify_id").agg(
+            F.count("*").alias("chart_rows"), F.coalesce(F.sum(F.col("song_popularity").cast("double")), F.lit(0.0)).alias("popularity_sum"),
+            F.count("song_popularity").alias("popularity_rows"), F.max("day").alias("newest"))
+        sums, watermark = arrived.withColumn("is_new", F.lit(True)), F.lit(None).cast("date")
+        if batch_id:
+            log = _weekly_log(batch.sparkSession, sink_dir).where(F.col("batch_id") == batch_id - 1)
+            newest = log.agg(F.max("newest")).first()[0]
+            watermark = F.date_sub(F.lit(newest).cast("date"), lateness_days)
+            sums = sums.unionByName(log.where("kind = 'open'").drop("batch_id", "kind").withColumn("is_new", F.lit(False)))
+        over = F.coalesce(F.date_add("week_start", 7) <= watermark, F.lit(False))
+        kind = F.when(~over, "open").when(F.col("is_new"), "correction").otherwise("closed")
+        (sums.groupBy("week_start", "spotify_id", kind.alias("kind"))
+         .agg(*(F.sum(c).alias(c) for c in ("chart_rows", "popularity_sum", "popularity_rows")), F.max("newest").alias("newest"))
+         .write.mode("overwrite").partitionBy("kind").parquet(f"{sink_dir}/batch_id={batch_id}"))
+
+    return (rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
+            .trigger(**(trigger or RUN_TO_END)).start())
 
 
 def weekly_song_rows_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return read_latest(spark, sink_dir, ["week_start", "spotify_id"]).select(
-        "week_start", "spotify_id", F.col("chart_rows").cast("bigint"), F.col("song_popularity").cast("double"))
+    """Closed weeks with their corrections, and the open weeks as they stand."""
+    log = _weekly_log(spark, sink_dir)
+    latest = log.agg(F.max("batch_id")).first()[0]
+    sums = log.where((F.col("kind") != "open") | (F.col("batch_id") == latest)).groupBy("week_start", "spotify_id").agg(
+        F.sum("chart_rows").alias("chart_rows"), F.try_divide(F.sum("popularity_sum"), F.sum("popularity_rows")).alias("song_popularity"))
+    return sums.withColumn("week_start", F.col("week_start").cast("timestamp_ntz"))
 
 
 # ---------------------------------------------------------------- delivery network

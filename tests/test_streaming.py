@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bizframe.plans import charts, logistics, orders, supply_chain
@@ -59,8 +60,6 @@ def test_weekly_stream_counts_late_rows_in_their_week(spark, sf_tiny, scratch, z
 
 
 def check_weekly_stream(spark, sf_tiny, scratch):
-    # In table order no chart row is more than 60 days older than the rows
-    # before it, so the watermark keeps every row.
     df = land(spark, sf_tiny, "chart_entries", f"{scratch}/landing", files=4)
     run(spark, jobs.weekly_song_rows_stream, f"{scratch}/landing", df.schema, scratch)
     clean = charts.cleaned(spark, sf_tiny)
@@ -71,6 +70,24 @@ def check_weekly_stream(spark, sf_tiny, scratch):
     assert rows_of(jobs.weekly_song_rows_result(spark, f"{scratch}/sink")) == rows_of(weekly)
 
 
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_weekly_stream_corrects_closed_weeks(spark, odd_dir, scratch, latest_first):
+    """Rows up to years late, in two orders of arrival, with a restart before every chunk."""
+    df = spark.read.parquet(f"{odd_dir}/chart_entries.parquet")
+    day = F.coalesce(F.unix_date(F.try_to_date("snapshot_date", "yyyy-MM-dd")), F.lit(0))
+    order = F.ntile(3).over(Window.orderBy(-day if latest_first else F.xxhash64("spotify_id", "snapshot_date")))
+    chunks = df.withColumn("chunk", order)
+    for k in (1, 2, 3):
+        chunks.where(F.col("chunk") == k).drop("chunk").coalesce(1).write.parquet(f"{scratch}/landing/chunk-{k}")
+        run(spark, jobs.weekly_song_rows_stream, f"{scratch}/landing", df.schema, scratch)
+    clean = charts.clean(df).where("snapshot_date_fromAPI IS NOT NULL")
+    weekly = clean.groupBy(F.date_trunc("week", "snapshot_date_fromAPI").cast("timestamp_ntz"), "spotify_id").agg(
+        F.count("*"), F.avg("song_popularity"))
+    assert rows_of(jobs.weekly_song_rows_result(spark, f"{scratch}/sink")) == rows_of(weekly)
+    kinds = {r.kind for r in spark.read.parquet(f"{scratch}/sink").select("kind").distinct().collect()}
+    assert kinds == {"open", "closed", "correction"} if not latest_first else {"open", "correction"} <= kinds
+
+
 def test_warehouse_kpis_stream_dedups_across_batches(spark, odd_dir, scratch):
     df = land(spark, odd_dir, "shipments", f"{scratch}/landing", files=4)
     net = logistics.load_network(spark, odd_dir)
