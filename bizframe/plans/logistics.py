@@ -26,7 +26,8 @@ from bizframe.functions.expressions import (canonicalize_labels, concat_or_empty
                                             distance_to_km, month_bucket, parse_date_multi,
                                             safe_percent, to_number)
 from bizframe.operators.analytics import materialize, median_per_group
-from bizframe.sources.io import read_table
+from bizframe.operators.intervals import overlapping_pairs
+from bizframe.sources.io import read_table, union_all
 
 # Status spellings and the label each maps to (compared trimmed, lower-case).
 STATUS_LABELS = {
@@ -253,6 +254,25 @@ def route_distance_outliers(t: Network, k: int = 3) -> DataFrame:
 # returns the analysis of the same name above with its default parameters.
 
 
+def double_bookings(t: Network) -> DataFrame:
+    """Vehicles and drivers that were on two shipments at the same time, and the days they share.
+
+    A booking runs from a shipment's first shipping day to its last actual
+    delivery or, without one, its last expected one; updates of a shipment extend
+    its booking.  Bookings that lack a day or end before they start are left out.
+    """
+    shipped = clean_shipments(t.shipments)
+    known = [(name, shipped.join(table.select(f"{name}_id"), f"{name}_id", "left_semi"))
+             for name, table in (("vehicle", t.vehicles), ("driver", t.drivers))]
+    bookings = union_all([
+        rows.groupBy(F.lit(name).alias("resource"), F.col(f"{name}_id").alias("resource_id"), "shipment_id")
+        .agg(F.min("ship_date").alias("first"), F.coalesce(F.max("actual_delivery"), F.max("expected_delivery")).alias("last"))
+        for name, rows in known]).where("first <= last")
+    return overlapping_pairs(bookings, ["resource", "resource_id"], "shipment_id", "first", "last").withColumnsRenamed(
+        {"id_a": "shipment_a", "id_b": "shipment_b"})
+
+
+
 def clean_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_shipments(read_table(spark, data_dir, "shipments"))
 
@@ -293,6 +313,10 @@ def route_distance_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame
     return route_distance_outliers(load_network(spark, data_dir))
 
 
+def double_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return double_bookings(load_network(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _DATE = """CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}|\\d{{4}}/\\d{{2}}/\\d{{2}}')
