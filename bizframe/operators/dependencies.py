@@ -4,28 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizframe.operators.analytics import materialize
 
 
-def _digest(*columns: str):
-    """96 bits that stand for the values of the columns; nulls equal each other."""
-    # Hashes skip nulls, so whether each value is null counts as a value too.
-    values = [v for c in columns for v in (F.col(c), F.isnull(c))]
-    return F.struct(F.xxhash64(*values), F.hash(*values))
-
-
-def bad_rows(rows: DataFrame, wanted: Sequence[tuple[tuple[str, ...], str]]) -> dict[tuple[tuple[str, ...], str], int]:
-    """For each set of ids and column: the fewest rows to remove so that rows
-    which agree on the ids agree on the column too."""
-    tests = F.array(*(F.struct(F.lit(i).alias("test"), (_digest(*ids) if ids else F.struct(F.lit(0).cast("long"), F.lit(0))).alias("ids"),
-                               _digest(column).alias("value")) for i, (ids, column) in enumerate(wanted)))
-    values = rows.select(F.explode(tests).alias("t")).groupBy("t.test", "t.ids", "t.value").count()
-    groups = values.groupBy("test", "ids").agg((F.sum("count") - F.max("count")).alias("bad"))
+def _digest(value: Column) -> Column:
+    """96 bits that stand for a value."""
+    return F.struct(F.xxhash64(value).alias("long"), F.hash(value).alias("short"))
+
+
+def bad_rows(rows: DataFrame, wanted: Sequence[tuple[tuple[int, ...], int]]) -> dict[tuple[tuple[int, ...], int], int]:
+    """For each set of ids and column, by their places in ``values``: the fewest rows
+    to remove so that rows which agree on the ids agree on the column too."""
+    number = {test: i for i, test in enumerate(wanted)}
+    tests = F.array(*(F.struct(F.array(*map(F.lit, ids)).cast("array<int>").alias("ids"),
+                               F.array(*(F.struct(F.lit(number[t]).alias("test"), F.lit(t[1]).alias("place")) for t in same)).alias("columns"))
+                      for ids, same in groupby(wanted, itemgetter(0))))
+    # One array per row, so that only a test, its key and its value are copied for each.
+    of_set = lambda t: F.transform(t["columns"], lambda c: F.struct(
+        c["test"].alias("test"), t["ids"].alias("ids"), F.get("values", c["place"]).alias("value")))
+    keyed = F.transform(tests, lambda t: F.struct(_digest(F.transform(t["ids"], lambda i: F.get("values", i))).alias("ids"), t["columns"].alias("columns")))
+    values = (rows.select(F.explode(F.flatten(F.transform(keyed, of_set))).alias("t"))
+              .select("t.test", F.col("t.ids.long").alias("a"), F.col("t.ids.short").alias("b"), "t.value.*")
+              .groupBy("test", "a", "b", "long", "short").count())
+    groups = values.groupBy("test", "a", "b").agg((F.sum("count") - F.max("count")).alias("bad"))
     return {wanted[r.test]: r.bad for r in groups.groupBy("test").agg(F.sum("bad").alias("bad")).collect()}
 
 
@@ -38,12 +45,16 @@ def dependencies(df: DataFrame, ids: Sequence[str], max_error: float = 0.05) ->
     column already.  Returns ``ids`` (joined by commas, '' for columns that hardly
     vary), ``column_name``, ``bad_rows`` and ``error_share``; an empty table gives no rows.
     """
-    rows = materialize(df, "rows")
+    # Hashes skip nulls, so whether a value is null is hashed along with it.
+    # A row gives hundreds of tests, so even a table of one file is dealt over all tasks.
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = materialize(df.select(F.array(*(_digest(F.struct(F.isnull(c), c)) for c in df.columns)).alias("values")).repartition(spread),
+                       "digests")
     n, found = rows.count(), {}
     for size in range(len(ids) + 1 if n else 0):
-        wanted = [(set_, column) for set_ in combinations(ids, size) for column in df.columns
+        wanted = [(set_, column) for set_ in combinations(map(df.columns.index, ids), size) for column in range(len(df.columns))
                   if column not in set_ and not any(c == column and set(smaller) <= set(set_) for smaller, c in found)]
         if wanted:
             found |= {test: bad for test, bad in bad_rows(rows, wanted).items() if Fraction(bad, n) <= Fraction(str(max_error))}
-    return df.sparkSession.createDataFrame([(",".join(set_), column, bad, bad / n) for (set_, column), bad in found.items()],
+    return df.sparkSession.createDataFrame([(",".join(df.columns[i] for i in set_), df.columns[column], bad, bad / n) for (set_, column), bad in found.items()],
                                            "ids string, column_name string, bad_rows long, error_share double")
