@@ -9,10 +9,16 @@ the value itself,
     PMI(word, value) = log2(n(word, value) * N / (n(word) * n(value)))
     IC(value)        = log2(N / n(value))
 
-where n counts texts.  A word with PMI >= ``DISCLOSURE`` * IC discloses the
-value and is treated like it, wherever it stands.  Copies of one text are no
-evidence: a pair counts only if it is seen in ``LEAST_CONTEXTS`` surroundings,
-none of which makes up most of its sightings.
+where n counts texts, and a word counts beside a value if it stands within
+``REACH`` characters of it.  A word with PMI >= ``DISCLOSURE`` * IC discloses the
+value and is treated like it, wherever it stands.
+
+Copies of one text are no evidence, however many there are: the texts around a
+pair must differ.  Each text has a few smallest hashes over its three-word
+sequences.  Near copies agree in most of them and different messages hardly
+ever do, even if they end in the same signature.  A pair counts if, by one of
+these hashes, at least ``LEAST_TEXTS`` texts differ and none makes up most of
+its sightings.
 
 Everything here is a DataFrame expression.
 """
@@ -28,7 +34,9 @@ from bizframe.operators.analytics import materialize
 from bizframe.sources.io import read_table
 
 DISCLOSURE = 0.9
-LEAST_CONTEXTS = 5
+LEAST_TEXTS = 3
+# Hash functions that tell different texts from copies.
+WORDINGS = 4
 # Characters on either side of a value whose words are set against it.
 REACH = 120
 
@@ -97,30 +105,48 @@ def protected_values(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return found.where(F.col("value").isNull() | valid)
 
 
+def _wording(text: Column) -> Column:
+    """The smallest hash of the text's three-word sequences under each of ``WORDINGS`` functions."""
+    words = F.split(F.lower(text), _BETWEEN)
+    later = lambda n: F.slice(words, n + 1, F.greatest(F.size(words) - n, F.lit(0)))
+    pairs = F.zip_with(words, later(1), lambda a, b: F.xxhash64(a, b))
+    largest = F.array(*(F.lit((1 << 63) - 1) for _ in range(WORDINGS)))
+    return F.aggregate(F.zip_with(pairs, later(2), lambda a, b: F.xxhash64(a, b)), largest, lambda low, h: F.array(
+        *(F.least(F.get(low, F.lit(k)), F.xxhash64(h, F.lit(k))) for k in range(WORDINGS))))
+
+
 def disclosing_terms(docs: DataFrame, values: DataFrame, text_col: str = "text") -> DataFrame:
     """Words of ``docs`` that disclose one of the protected ``values``: column ``term``."""
-    near = F.concat_ws(" ", "before", "after")
-    context = F.xxhash64(F.element_at(F.split(F.rtrim("before"), " "), -1), F.get(F.split(F.ltrim("after"), " "), F.lit(0)))
     # The outermost words may be cut off.
-    words = F.array_distinct(F.split(F.lower(F.regexp_replace(near, r"^\S*|\S*$", "")), _BETWEEN))
-    seen = (values.where("value IS NOT NULL").select("row", F.lower("value").alias("value"), context.alias("context"), words.alias("words")))
-    often = seen.groupBy("value").agg(F.count_distinct("row").alias("n_value"), F.count_distinct("context").alias("contexts"))
-    often = often.where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
-    pairs = (seen.join(often, "value").select("value", "n_value", "context", "row", F.explode("words").alias("term"))
-             .where("length(term) > 1")
-             .groupBy("value", "n_value", "term", "context").agg(F.count_distinct("row").alias("n"))
-             .groupBy("value", "n_value", "term")
-             .agg(F.sum("n").alias("n_pair"), F.max("n").alias("most"), F.count("*").alias("contexts"))
-             .where((F.col("contexts") >= LEAST_CONTEXTS) & (2 * F.col("most") <= F.col("n_pair"))))
+    near = F.regexp_replace(F.concat_ws(" ", "before", "after"), r"^\S*|\S*$", "")
+    seen = (values.where("value IS NOT NULL")
+            .select("row", "digest", F.lower("value").alias("value"), F.array_distinct(F.split(F.lower(near), _BETWEEN)).alias("words")))
+    often = (seen.groupBy("value").agg(F.count_distinct("row").alias("n_value"), F.count_distinct("digest").alias("texts"))
+             .where(F.col("texts") >= LEAST_TEXTS).drop("texts"))
+    beside = materialize(
+        seen.join(often, "value").select("value", "n_value", "row", "digest", F.explode("words").alias("term"))
+        .where("length(term) > 1").distinct(), "words-beside-values")
     total = docs.agg(F.count("*")).scalar()
     information = F.log2(total / F.col("n_value"))
     mutual = lambda n_term: F.log2(F.col("n_pair") * total / (F.col(n_term) * F.col("n_value")))
     # A word stands in at least as many texts as it does beside any value, which already rules out the common words.
-    beside = seen.select("row", F.explode("words").alias("term")).groupBy("term").agg(F.count_distinct("row").alias("n_beside"))
-    pairs = materialize(pairs.join(beside, "term").where(mutual("n_beside") >= DISCLOSURE * information), "term-pairs")
-    wanted = pairs.select("term").distinct()
+    least = seen.select("row", F.explode("words").alias("term")).groupBy("term").agg(F.count_distinct("row").alias("n_beside"))
+    pairs = materialize(
+        beside.groupBy("value", "n_value", "term").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= LEAST_TEXTS)
+        .join(least, "term").where(mutual("n_beside") >= DISCLOSURE * information), "term-pairs")
+    sightings = materialize(beside.join(pairs.select("value", "term"), ["value", "term"]).groupBy("value", "term", "digest")
+                            .agg(F.count("*").alias("n")), "term-sightings")
+    wordings = (docs.select(F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+                .join(sightings.select("digest").distinct(), "digest", "left_semi")
+                .select("digest", F.posexplode(_wording(F.col("text"))).alias("function", "low")).distinct())
+    evident = (sightings.join(wordings, "digest")
+               .groupBy("value", "term", "function", "low").agg(F.sum("n").alias("n"))
+               .groupBy("value", "term", "function").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.count("*").alias("texts"))
+               .where((F.col("texts") >= LEAST_TEXTS) & (2 * F.col("most") <= F.col("all")))
+               .select("value", "term").distinct())
+    pairs = materialize(pairs.join(evident, ["value", "term"]), "evident-pairs")
     frequency = (docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), _BETWEEN))).alias("term"))
-                 .join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
+                 .join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
     return pairs.join(frequency, "term").where(mutual("n_term") >= DISCLOSURE * information).select("term").distinct()
 
 
@@ -139,7 +165,8 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     number of spans of each kind, ``base_spans`` (of the patterns) and
     ``spans`` (with disclosing words), as ``kind:start:end`` in characters,
     ordered by kind and start and joined by commas.  Rows that repeat an id
-    share their disclosing words; rows with a null id have none.
+    share their disclosing words; rows with a null id have none.  Further
+    columns do not matter, and no rows give no rows.
     """
     values = materialize(protected_values(docs, id_col, text_col), "protected-values")
     terms = materialize(disclosing_terms(docs, values, text_col), "disclosing-terms")
@@ -172,17 +199,19 @@ def _without(kind: str, text: Column) -> Column:
 def remove_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data generalised to its kind and disclosing words removed.
 
-    Rows, columns and null texts stay as they are otherwise.
+    Rows, columns and null texts stay as they are otherwise.  Further columns
+    may have any name, and no rows give no rows.
     """
     values = materialize(protected_values(docs, id_col, text_col), "protected-values")
     terms = materialize(disclosing_terms(docs, values, text_col), "disclosing-terms")
     out = docs
     if not terms.isEmpty():
-        by_text = materialize(_terms_by_text(docs, terms, id_col, text_col), "terms-by-text").withColumnsRenamed(
-            {"id": "_id", "terms": "_terms"})
-        out = (docs.join(by_text, F.col(id_col) == F.col("_id"), "left")
-               .withColumn(text_col, F.when(F.col("_terms").isNull(), F.col(text_col))
-                           .otherwise(F.regexp_replace(text_col, F.col("_terms"), F.lit("[REMOVED]")))).drop("_id", "_terms"))
+        by_text = materialize(_terms_by_text(docs, terms, id_col, text_col), "terms-by-text")
+        text = F.col("doc")[text_col]
+        # Whole rows travel as one column, so that their names can't clash with those of the join.
+        out = (docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc")).join(by_text, "id", "left")
+               .withColumn("doc", F.col("doc").withField(text_col, F.when(F.col("terms").isNull(), text).otherwise(
+                   F.regexp_replace(text, F.col("terms"), F.lit("[REMOVED]"))))).select("doc.*"))
     for kind in ("email", "card", "phone", "ip"):
         out = out.withColumn(text_col, _without(kind, F.col(text_col)))
     return out.select(*docs.columns)

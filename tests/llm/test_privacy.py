@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+import string
 
 import pytest
 
@@ -69,6 +71,26 @@ def test_words_that_give_a_value_away(spark):
     assert text[6] is None and text[7] == rows[7][1] and text[10] == "quibble ask for [EMAIL] at the quuxery today"
 
 
+def test_a_signature_under_different_messages_gives_its_name_away(spark):
+    # Names, addresses and messages are made up for the test.
+    draw = random.Random(3)
+    message = lambda n: " ".join(draw.choice(string.ascii_lowercase) + draw.choice(["ab", "el", "or", "un"]) for _ in range(n))
+    signed = "kind regards , Jane Vandersloot <jane@mail.example>"
+    rows = [(i, f"{message(40)} {signed}", "x", 1) for i in range(60)]
+    rows += [(100 + i, f"{message(40)} kind regards , jane", "x", 1) for i in range(200)]
+    # One text with a word changed here and there is a single piece of evidence.
+    base = message(60).split()
+    for i in range(80):
+        changed = list(base)
+        changed[draw.randrange(60)] = f"w{i}"
+        rows.append((400 + i, " ".join(changed) + " Quibbleton <q@mail.example>", "x", 1))
+    df = spark.createDataFrame(rows, SCHEMA)
+    text = {r.doc_id: r.text for r in privacy.remove_private(df).collect()}
+    assert all(text[i].endswith("kind regards , Jane [REMOVED] <[EMAIL]>") for i in range(60))
+    assert all(text[100 + i] == rows[60 + i][1] for i in range(200))
+    assert all(text[400 + i].endswith("Quibbleton <[EMAIL]>") for i in range(80))
+
+
 def test_removal_leaves_nothing_to_find(spark):
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in ODD.items()], SCHEMA)
     left = privacy.find_private(privacy.remove_private(df)).collect()
