@@ -169,16 +169,19 @@ def resample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """``docs`` with each row as often as the mix takes it, or not at all.
 
     Rows equal in id, text and source are taken alike, as often as the one of
-    them that is taken most.
+    them that is taken most.  Further columns may have any name, and no rows
+    give no rows.
     """
-    digest = F.xxhash64(text_col, source_col)
-    sized = materialize(docs.select(F.col(id_col), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-                                    digest.alias("_digest")), "sizes")
+    digest = F.xxhash64(text_col, source_col).alias("digest")
+    sized = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                                    word_count(text_col).alias("size"), digest), "sizes")
     targets = materialize(source_targets(sized, weights, most_copies), "targets")
-    taken = (copies(sized, targets, id_col, most_copies, seed).groupBy(F.col(id_col).alias("_id"), "_digest")
-             .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")))
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy"))
+    taken = (copies(sized, targets, "id", most_copies, seed).groupBy(F.col("id").alias("taken_id"), F.col("digest").alias("taken_digest"))
+             .agg(F.max("copies").alias("copies")).where("copies > 0"))
+    # Whole rows travel as one column, so that their names can't clash with those of the join.
+    rows = docs.select(F.col(id_col).alias("id"), digest, F.struct("*").alias("doc"))
+    return (rows.join(taken, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("digest") == F.col("taken_digest")))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:

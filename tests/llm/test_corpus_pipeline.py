@@ -54,3 +54,19 @@ def test_odd_and_empty_rows_pass_every_stage(spark, data_root):
             assert stage(spark, docs, f"{data_root}/sf0.001").count() >= 0
     single = pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), data_root)
     assert sorted(str(r.doc_id) for r in single.collect()) == ["1", "2", "3", "5", "None"]
+
+
+def test_further_columns_may_have_any_name(spark, data_root):
+    # Names, addresses and sentences are made up for the test.
+    said = ["ask {} or {} at noon", "the page of {} is now at {} again", "write to {} ( {} ) soon", "by {} with thanks , {} as ever"]
+    rows = [(i, said[i].format("Zorblax", "zed@mail.example"), "en", "a", 1) for i in range(4)]
+    rows += [(10 + i, f"the page {i} of thanks is at noon , ask or write soon", "en", "b", 1) for i in range(30)]
+    names = ["_id", "id", "_digest", "digest", "terms", "_terms", "doc", "copies", "_copies", "row", "value", "size", "good", "_good", "kept",
+             "component_id", "col", "taken_id"]
+    docs = spark.createDataFrame([(*r, *names) for r in rows], SCHEMA + "".join(f", {n} string" for n in names))
+    for _, stage in pipeline.STAGES[:-1]:
+        after = stage(spark, docs, f"{data_root}/sf0.001")
+        assert after.columns == docs.columns
+        assert all(tuple(r)[5:] == tuple(names) for r in after.collect())
+    assert pipeline.pack_sequences(spark, docs, data_root).count() == len(rows)
+    assert "Zorblax" not in str(pipeline.remove_personal_data(spark, docs, data_root).collect())
