@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
+from bizframe.sources.quoted import quoted_records
+
 # Text tokens read as missing values by ``read_csv_inferred`` (compared
 # ignoring case), as common data-frame libraries do.
 DEFAULT_NA_TOKENS = ("", "NA", "N/A", "null", "nan")
@@ -154,7 +156,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
     marks nulls so they stay apart from empty text.  Returns ``(rows,
     malformed)``: lines whose field count or values do not fit the schema
     are reported in ``malformed`` (one row per line, its raw text) and left
-    out of ``rows``.
+    out of ``rows``.  Many tasks share one file (see ``quoted_records``).
 
     With ``stage_path`` the parsed lines are stored there once as Parquet
     and both results read that table: the text is parsed a single time, and
@@ -163,18 +165,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
     """
     cp1252 = encoding.lower().replace("_", "-") in ("windows-1252", "cp1252")
     with_corrupt = StructType(list(schema.fields) + [StructField(corrupt_col, StringType(), True)])
-    df = (spark.read.schema(with_corrupt)
-          .option("header", True)
-          .option("enforceSchema", True)
-          .option("encoding", "ISO-8859-1" if cp1252 else encoding)
-          .option("quote", '"')
-          .option("escape", '"')
-          .option("multiLine", True)
-          .option("nullValue", null_token)
-          .option("emptyValue", "")
-          .option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", corrupt_col)
-          .csv(path))
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "nullValue": null_token, "emptyValue": "",
+               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_col}
+    df = (quoted_records(spark, path, "ISO-8859-1" if cp1252 else encoding)
+          .select(F.from_csv("record", with_corrupt.toDDL(), options).alias("fields")).select("fields.*"))
     if stage_path is not None:
         df.write.mode("overwrite").parquet(stage_path)
         df = spark.read.parquet(stage_path)

@@ -27,6 +27,26 @@ def test_positional_read_reports_malformed_lines(spark, scratch):
     assert bad.count() == 3
 
 
+def test_many_tasks_read_one_file_with_line_breaks_in_fields(spark, scratch):
+    # Fields of line breaks, commas and quotes, some longer than several blocks, are made up for the test.
+    want = [(i, ["plain", 'a "b"\n"', "\n\n,\n", "é\r\n;", "", "long \n line" * 300][i % 6]) for i in range(600)]
+    quoted = lambda v: '"' + str(v).replace('"', '""') + '"'
+    text = '"id","no\nte"\r\n' + "".join(f"{quoted(i)},{quoted(t)}" + "\r\n" * (1 + i % 2) for i, t in want) + '"7"\r\n'
+    path = write_text(f"{scratch}/in", text)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "1000")
+        assert spark.read.text(path).rdd.getNumPartitions() > 50
+        rows, bad = io.read_csv_typed(spark, path, StructType.fromDDL("id int, note string"), encoding="UTF-8",
+                                      stage_path=f"{scratch}/staged")
+        assert sorted(map(tuple, rows.collect())) == want
+        assert [r.line for r in bad.collect()] == ['"7"']
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_windows_1252_text_is_restored(spark, scratch):
     text = 'name\n"Köln – “Süd” €5 œ"\n'
     path = write_text(f"{scratch}/cp", text, encoding="cp1252")
