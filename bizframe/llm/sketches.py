@@ -21,6 +21,7 @@ def fill_bins(elements: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray
 
     ``elements`` holds the sets end to end (repeats do no harm), ``bounds`` the
     first element of each set and the end.  An empty set has a row of zeros.
+    ``bins`` may be 32768 at most, so that a round's number fits into 16 bits.
     """
     counts = np.diff(bounds)
     empty = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -30,7 +31,7 @@ def fill_bins(elements: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray
     for turn in range(2 * bins):
         h = mix(elements + np.uint64((turn + 1) * 0xD1B54A32D192ED03 % (1 << 64)))
         at = rows + ((h & np.uint64(0xFFFF)).astype(np.int64) % bins if turn < bins else turn - bins)
-        np.minimum.at(sketch, at, np.uint64(turn) << np.uint64(56) | h >> np.uint64(8))
+        np.minimum.at(sketch, at, np.uint64(turn) << np.uint64(48) | h >> np.uint64(16))
         still = open_sets & (sketch.reshape(-1, bins) == empty).any(axis=1)
         if not still.any():
             break
