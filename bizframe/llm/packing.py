@@ -35,6 +35,8 @@ REMEMBERED = 1_000_000
 
 _PLAIN = re.compile("([A-Za-z]+)([.,]?)")
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-į]+")
+# Holds every case that words are told apart by.
+_PROBE = "The naïve Élan, it's 12.5% (of) END. \n x_1 日本"
 
 
 class WordIds:
@@ -43,12 +45,15 @@ class WordIds:
     The vocabulary drops white space and never merges across it, so a text's
     ids are its words' ids end to end.  A word of letters alone goes straight
     to the vocabulary's merges; any other word goes through the whole tokenizer.
+    A tokenizer that works otherwise is refused.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.marks = {m: self._merge(m) for m in ".,"} | {"": []}
+        if [i for w in _PROBE.split() for i in self.encode(w)] != self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            raise ValueError(f"{path}: the ids of a text are not those of its lower-cased words, which packing relies on")
         self.forget()
 
     def forget(self) -> None:

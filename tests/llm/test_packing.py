@@ -84,3 +84,10 @@ def test_whole_table(spark, data_root, folder, path):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()
     filled = check([tuple(d) for d in docs], packing.pack_documents_job(spark, f"{data_root}/{folder}").collect(), path)
     assert filled > 0.98
+
+
+def test_a_tokenizer_that_joins_words_is_refused():
+    folder = os.environ["TOKENIZER_DIR"]
+    packing.WordIds(f"{folder}/word_bpe_49k.json")
+    with pytest.raises(ValueError, match="byte_bpe_50k"):
+        packing.WordIds(f"{folder}/byte_bpe_50k.json")
