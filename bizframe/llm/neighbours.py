@@ -77,12 +77,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
     neighbour of itself; with fewer than ``k`` other vectors it gets them all.
     Rows with a null id, and vectors that are null, empty, all zero or hold a
     null or non-finite component take no part.  Vectors of different lengths
-    are never compared.  A repeated id counts once, with its largest vector.
+    are never compared.  A repeated id counts once, with its largest vector.  A
+    row for which ``is_query`` is null is no query, but still a neighbour.
     """
+    is_query = F.coalesce(is_query, F.lit(False))
     usable = (F.exists(vector_col, lambda x: x != 0)
               & F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     rows = materialize(
-        vectors.where(is_query.isNotNull() & F.col(id_col).isNotNull() & usable)
+        vectors.where(F.col(id_col).isNotNull() & usable)
         .select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("is_query"))
         .groupBy("id").agg(F.max("vector").alias("vector"), F.max("is_query").alias("is_query"))
         .withColumn("size", F.size("vector")), "vectors")

@@ -43,3 +43,9 @@ def test_odd_vectors_ties_and_small_blocks(spark, monkeypatch):
 def test_whole_table(spark, data_root, folder):
     rows = spark.read.parquet(f"{data_root}/{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
     assert found(neighbours.nearest_vectors_job(spark, f"{data_root}/{folder}")) == expected(rows)
+
+
+def test_a_row_without_a_query_flag_is_still_a_neighbour(spark):
+    rows = [(i, [float(i), 1.0], "x", None if i == 2 else int(i == 1)) for i in range(1, 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert [r.vec_id for r in neighbours.nearest(df, F.col("score") == 1, k=2).orderBy("rank").collect()] == [2, 3]
