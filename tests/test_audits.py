@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizframe.functions.expressions import parse_mdy_datetime
+from bizframe.operators import dependencies as dependency_search
 from bizframe.operators.dependencies import dependencies
 from bizframe.operators.intervals import overlapping_pairs
 from bizframe.operators.spelling import repairs
@@ -135,3 +136,18 @@ def test_shared_customers_added_month_by_month(spark, sf_small, scratch):
             assert abs(either - exact) <= 0.05 * exact
             assert 0 <= both and abs(both - len(so_far[a] & so_far[b])) <= 0.05 * exact
     assert not got
+
+
+def test_dependencies_look_at_large_sets_first(spark, monkeypatch):
+    """What all ids together leave open is not tested with fewer; large groups are counted in parts."""
+    rows = [(i // 2, i % 3, i // 40, i) for i in range(120)]
+    df = spark.createDataFrame(rows, "fine int, coarse int, by_fine int, free int")
+    tested, count = [], dependency_search.bad_rows
+    monkeypatch.setattr(dependency_search, "LARGE_GROUP", 5)
+    monkeypatch.setattr(dependency_search, "bad_rows", lambda rows, wanted: tested.extend(wanted := list(wanted)) or count(rows, wanted))
+    got = set(map(tuple, dependencies(df.withColumn("free", F.col("free") % 2), ["fine", "coarse"], 0.0).collect()))
+    assert got == {("fine", "by_fine", 0, 0.0), ("fine,coarse", "free", 0, 0.0)}
+    tested.clear()
+    double = df.union(df.withColumn("free", -F.col("free") - 1))
+    assert {r.column_name for r in dependencies(double, ["fine", "coarse"], 0.0).collect()} == {"by_fine"}
+    assert [ids for ids, column in tested if column == 3] == [(0, 1)]
