@@ -19,6 +19,7 @@ store provider so state lives on local disk rather than executor heap.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,9 +186,13 @@ def warehouse_kpis_stream(stream: DataFrame, network: logistics.Network, checkpo
     the cleaned row), so a repeat arriving in a later batch changes
     nothing.  The aggregates kept in state are additive (counts and sums);
     ratios are formed when the result is read.
+
+    Routes, vehicles and drivers grow with the network, and every micro-batch joins
+    them anew, so they are merged rather than sent through the driver each time.
     """
     clean = logistics.clean_shipment_rows(stream).dropDuplicates()
-    detail = logistics.shipment_detail_from(clean, network)
+    growing = {name: getattr(network, name).hint("merge") for name in ("routes", "vehicles", "drivers")}
+    detail = logistics.shipment_detail_from(clean, replace(network, **growing))
     agg = detail.groupBy(*WAREHOUSE_KEYS).agg(*logistics.kpi_aggregates())
     return _start(agg, checkpoint_dir, sink_dir, "update", trigger)
 

@@ -95,6 +95,13 @@ def test_warehouse_kpis_stream_dedups_across_batches(spark, odd_dir, scratch):
     assert rows_of(jobs.warehouse_kpis_result(spark, f"{scratch}/sink")) == rows_of(logistics.warehouse_kpis(net))
 
 
+def test_warehouse_kpis_stream_broadcasts_warehouses_only(spark, odd_dir, scratch, monkeypatch):
+    net = logistics.load_network(spark, odd_dir)
+    monkeypatch.setattr(jobs, "_start", lambda df, *args: df)
+    plan = jobs.warehouse_kpis_stream(net.shipments, net, scratch, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 3 and plan.count("BroadcastHashJoin") == 1
+
+
 def test_order_items_stream_resumes_without_repeats(spark, odd_dir, scratch):
     raw = spark.read.parquet(f"{odd_dir}/supply_raw.parquet")
     first, second = raw.randomSplit([0.5, 0.5], seed=7)
