@@ -9,9 +9,9 @@ likely after new ones too.
 
 Words are dealt over the cluster, so a part holds all restaurants' tables of its
 words.  What a part needs of other words are the restaurants' totals, and their
-number is fixed (``RESTAURANTS``).  Each Gibbs round seats all parts at once
-against the totals of the round before.  The predictive probability of a word is
-averaged over the last steps.  Texts are scored by sending every word's
+number is fixed (``RESTAURANTS``).  Each Gibbs round seats every customer of all
+parts anew, against the totals of the round before.  The predictive probability of
+a word is averaged over the last seatings.  Texts are scored by sending every word's
 documents to its part and the sums back (``postings``).
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,9 @@ RESTAURANTS = CONTEXTS + LASTS + 1
 STRENGTH = 1.0
 # Discounts are multiples of 1 / 1024, so that tables are drawn by whole numbers.
 UNIT = 1024
-ROUNDS, BURN_IN, SAMPLES = 2, 8, 4
+ROUNDS, SAMPLES = 4, 4
+# Customers of a dish up to which all seatings are summed exactly, and sums held at once.
+FEW, STEP_CELLS = 512, 1 << 18
 # Share of unknown words among the words that the shared restaurant has never served.
 UNKNOWN = 0.9
 FAN_IN = 64
@@ -63,41 +66,76 @@ def tokens(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
     return keys >> np.uint64(CONTEXT_BITS) << np.uint64(CONTEXT_BITS) | before[:-1], out_bounds
 
 
+@lru_cache
+def _seatings(discount: int) -> np.ndarray:
+    """Logarithm of the summed weights of all seatings of n customers (row) at t tables (column), up to ``FEW`` customers.
+
+    A table of m customers weighs (1 - d) (2 - d) ... (m - 1 - d), so the last
+    customer either opened a table or joined n - 1 others less d for each table.
+    """
+    logs = np.full((FEW + 1, FEW + 1), -np.inf)
+    logs[1, 1] = 0
+    for n in range(1, FEW):
+        joined = np.log(n - discount / UNIT * np.arange(1, n + 1))
+        logs[n + 1, 1:n + 1] = joined + logs[n, 1:n + 1]
+        logs[n + 1, 1:n + 2] = np.logaddexp(logs[n + 1, 1:n + 2], logs[n, :n + 1])
+    return logs
+
+
+def _seat_few(n: int, weights: np.ndarray, discount: int, random: np.random.Generator) -> np.ndarray:
+    """Tables of dishes with ``n`` customers each, ``SAMPLES`` times (rows)."""
+    tables = np.empty((SAMPLES, len(weights)))
+    step = max(STEP_CELLS // n, 1)
+    for i in range(0, len(weights), step):
+        logs = np.log(weights[i:i + step, None]) * np.arange(1, n + 1) + _seatings(discount)[n, 1:n + 1]
+        upto = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
+        for row in tables:
+            row[i:i + step] = 1 + (upto[:, :-1] <= random.random((len(upto), 1)) * upto[:, -1:]).sum(axis=1)
+    return tables
+
+
+def _seat_many(n: np.ndarray, weights: np.ndarray, discount: int, random: np.random.Generator) -> np.ndarray:
+    """Tables of dishes with more than ``FEW`` customers, ``SAMPLES`` times (rows).
+
+    Tables are the points of a Poisson process whose customers add up to n.  Where
+    many tables share them, their number is close to normal.  Elsewhere ``FEW`` of
+    the customers, drawn at random, see the large tables, and those that they miss
+    are a Poisson number.
+    """
+    d = discount / UNIT
+    # ``rest`` solves weights * (1 - rest) * rest ** (d - 1) = n, where the process has n customers on average.
+    low, high = np.full(len(n), -700.0), np.zeros(len(n))
+    for _ in range(60):
+        middle = (low + high) / 2
+        above = np.log(weights) + np.log(-np.expm1(middle)) + (d - 1) * middle > np.log(n)
+        low, high = np.where(above, middle, low), np.where(above, high, middle)
+    rest = np.exp(low)
+    spread = d + (1 - d) / rest
+    expected = weights / d * (1 - rest ** d)
+    mean = expected + (1 - d) / rest / spread / (1 - d + rest / (1 - rest)) / 2
+    normal = random.normal(mean, np.sqrt(np.maximum(expected - n / spread, 0)), (SAMPLES, len(n)))
+    share = (FEW / n) ** d
+    seen = _seat_few(FEW, weights * share, discount, random) + random.poisson(weights / d * (1 - share), (SAMPLES, len(n)))
+    return np.clip(np.rint(np.where((1 - d) * n * rest > 4 * d, normal, seen)), 1, n)
+
+
 def seat(customers: np.ndarray, weights: np.ndarray, discount: int, random: np.random.Generator) -> np.ndarray:
     """Average number of tables that the customers of each dish take.
 
-    A dish's customers start at one table.  In every step one of each dish gets up
-    and sits down again: at a table by its size less the discount, or at a new one
-    by ``weights``, the chance that the parent serves the dish times the
-    restaurant's pull towards new tables.
+    All customers of a dish get up and sit down again together: one at a table by
+    its size less the discount, or at a new one by ``weights``, the chance that the
+    parent serves the dish times the restaurant's pull towards new tables.  The
+    number of tables is drawn from its distribution over all their seatings.
     """
     mean = np.ones(len(customers))
-    several = np.flatnonzero(customers > 1)
-    n, weights = customers[several], weights[several] * UNIT
-    room = np.minimum(n, BURN_IN + SAMPLES + 1)
-    first = np.cumsum(room) - room
-    sizes = np.zeros(int(room.sum()), np.int64)
-    sizes[first] = n
-    tables, total = np.ones(len(n), np.int64), np.zeros(len(n))
-
-    def draw(shares: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        upto = np.cumsum(shares)
-        return np.searchsorted(upto, upto[first] - shares[first] + (random.random(len(n)) * sums).astype(np.int64), "right")
-
-    for step in range(BURN_IN + SAMPLES if len(n) else 0):
-        left = draw(sizes, n)
-        sizes[left] -= 1
-        tables -= sizes[left] == 0
-        seated = UNIT * (n - 1) - discount * tables
-        new = random.random(len(n)) * (seated + weights) >= seated
-        taken = draw(np.where(sizes > 0, UNIT * sizes - discount, 0), seated)
-        free = np.flatnonzero(sizes == 0)
-        taken[new] = free[np.searchsorted(free, first[new])]
-        sizes[taken] += 1
-        tables += new
-        if step >= BURN_IN:
-            total += tables
-    mean[several] = total / SAMPLES
+    order = np.argsort(customers, kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for n, own in zip(sizes.tolist(), np.split(order, starts[1:])):
+        if 1 < n <= FEW:
+            mean[own] = _seat_few(n, weights[own], discount, random).mean(axis=0)
+    many = np.flatnonzero(customers > FEW)
+    if len(many):
+        mean[many] = _seat_many(customers[many], weights[many], discount, random).mean(axis=0)
     return mean
 
 
@@ -150,7 +188,7 @@ class Part:
         """One Gibbs round, from the contexts up."""
         by_last, overall = self.chances(totals)
         for level, parent in enumerate((by_last[self.parents[0]], overall[self.parents[1]], totals.unserved)):
-            weights = totals.pull(self.restaurants[level], level) * parent
+            weights = np.broadcast_to(totals.pull(self.restaurants[level], level) * parent, len(self.levels[level]))
             self.tables[level] = seat(np.rint(self.customers(level)).astype(np.int64), weights, totals.discounts[level], random)
 
     def totals(self) -> tuple[list[int], list[float], list[float]]:

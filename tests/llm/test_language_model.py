@@ -68,6 +68,25 @@ def test_seating_follows_the_exact_distribution():
     assert lm.seat(np.full(n, 3), np.full(n, weight), 512, np.random.default_rng(1)).mean() == pytest.approx(expected, abs=0.01)
 
 
+@pytest.mark.parametrize("discount", [300, 512, 870])
+@pytest.mark.parametrize("weight", [0.3, 8.0, 60.0, 700.0])
+def test_every_customer_of_a_frequent_dish_is_seated_anew(discount, weight):
+    """Mean and spread of the tables of 2,000 customers against the sums over all their seatings."""
+    n, d = 2000, discount / 1024
+    at, logs = np.arange(1, n + 1), np.full(n + 1, -np.inf)
+    logs[1] = math.log(weight)
+    for k in range(1, n):
+        joined = np.log(np.maximum(k - d * at, 1e-300)) + logs[1:]
+        logs[1:] = np.logaddexp(joined, logs[:-1] + math.log(weight))
+    chances = np.exp(logs[1:] - logs.max())
+    chances /= chances.sum()
+    mean = (chances * at).sum()
+    spread = math.sqrt((chances * (at - mean) ** 2).sum())
+    got = lm.seat(np.full(4000, n), np.full(4000, weight), discount, np.random.default_rng(5))
+    assert got.mean() == pytest.approx(mean, rel=0.02)
+    assert got.std() * math.sqrt(lm.SAMPLES) == pytest.approx(spread, rel=0.1)
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert lm.score_texts(spark.createDataFrame([], schema), F.lit(True)).count() == 0
