@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql.types import StructType
 
-from bizframe.sources import io
+from bizframe.sources import io, quoted
 
 
 def write_text(folder: str, text: str, encoding: str = "utf-8") -> str:
@@ -67,3 +67,14 @@ def test_write_csv_keeps_padding_and_infers_types_back(spark, scratch):
     got = sorted((tuple(r) for r in back.collect()), key=lambda t: t[1])
     assert got == [(" padded ", 1, 2.5, dt.datetime(2024, 1, 2, 3, 4, 5)), (None, 2, None, None),
                    (None, 3, 1.0, dt.datetime(2024, 1, 3))]
+
+
+def test_lines_of_a_large_block_are_dealt_in_runs(spark, scratch, monkeypatch):
+    """Records that cross the runs of one block are put together, and the header is left out once."""
+    monkeypatch.setattr(quoted, "RUN_BITS", 3)
+    want = [f'"{i}","{"a\nb" * (i % 12)}"' for i in range(300)]
+    path = write_text(f"{scratch}/in", "\n".join(['"id","note"', *want]) + "\n")
+    got = quoted.quoted_records(spark, path)
+    assert sorted(r.record for r in got.collect()) == sorted(want)
+    stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in got.inputFiles()})
+    assert stored.groupBy("file", "run").count().agg({"count": "max"}).first()[0] <= 8
